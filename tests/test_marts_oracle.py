@@ -1,0 +1,26 @@
+"""Typing, star tables and marts agree with their reference SQL on the clean and the dirty samples."""
+
+from __future__ import annotations
+
+import pytest
+
+from oracle import assert_same
+from petstar.plans import marts, star
+from petstar.plans.sql import statement
+
+JOBS = {
+    "typed_sales": star.typed_sales,
+    "mart_products": marts.mart_products,
+    "mart_customers": marts.mart_customers,
+    "mart_time": marts.mart_time,
+    "mart_stores": marts.mart_stores,
+    "mart_suppliers": marts.mart_suppliers,
+    "mart_quality": marts.mart_quality,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("sample", ["sf_mid", "odd"])
+def test_matches_reference_sql(spark, request, name, sample):
+    data_dir = request.getfixturevalue(sample)
+    assert_same(JOBS[name](spark, data_dir), data_dir, statement(name))
