@@ -18,8 +18,10 @@ WAREHOUSE_CONF = "petstar.warehouse.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint directory, registered with the context.
 
-    Raises when the cluster names none: lineage must be cut on shared storage,
-    never on a machine-local folder.
+    Lineage is cut on the shared folder the cluster names in
+    ``spark.checkpoint.dir``. Only when the session names none is a
+    ``_checkpoints`` folder under the warehouse root used, which is shared
+    storage too; never a machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -27,9 +29,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage so jobs can cut lineage durably"
-        )
+        configured = f"{warehouse_dir(spark)}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
