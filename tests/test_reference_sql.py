@@ -1,31 +1,23 @@
-"""Typing, star tables, marts and reports agree with their reference SQL on the clean and the dirty samples."""
+"""Every job that has reference SQL agrees with it, on the clean sample and on the dirty one.
+
+The dirty sample carries NULLs, blanks, repeated rows and repeated keys, so
+it exercises the NULL-group, tie-break and rounding rules of every job.
+"""
 
 from __future__ import annotations
 
 import pytest
 
 from oracle import assert_same
-from petstar.plans import marts, reports, star
-from petstar.plans.sql import statement
-
-JOBS = {
-    "typed_sales": star.typed_sales,
-    "dim_customer": star.dim_customer,
-    "dim_seller": star.dim_seller,
-    "dim_product": star.dim_product,
-    "dim_store": star.dim_store,
-    "dim_supplier": star.dim_supplier,
-    "dim_date": star.dim_date,
-    "fact_sales": star.fact_sales,
-    "star_join": star.star_join,
-    "mart_products": marts.mart_products,
-    "mart_customers": marts.mart_customers,
-    "mart_time": marts.mart_time,
-    "mart_stores": marts.mart_stores,
-    "mart_suppliers": marts.mart_suppliers,
-    "mart_quality": marts.mart_quality,
-    **{name: getattr(reports, name) for name in dir(reports) if name.startswith("report_")},
-}
+from petstar.plans import analytics, checks, files, marts, quality, reports, star
+from petstar.plans.sql import available, statement
+
+MODULES = (star, marts, reports, checks, quality, files, analytics)
+JOBS = {name: getattr(m, name) for m in MODULES for name in available() if hasattr(m, name)}
+
+
+def test_every_reference_has_a_job():
+    assert sorted(JOBS) == available()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
