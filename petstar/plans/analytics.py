@@ -1,3 +1,111 @@
-"""Analytics jobs over typed sales: customers, products, calendar and geography."""
+"""Analytics jobs over typed sales of a data folder."""
 
 from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from petstar.operators import analytics, cleaning, identity, profiles, sketches, star
+from petstar.plans.marts import mart_quality
+from petstar.plans.star import typed_sales
+from petstar.sources.tables import sale_rows
+
+
+def _typed_with_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.typed_sales(sale_rows(spark, data_dir), keep=["landed_at"])
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_rfm(typed_sales(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cohort_retention(typed_sales(spark, data_dir))
+
+
+def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.seller_performance(typed_sales(spark, data_dir))
+
+
+def category_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.category_month_growth(typed_sales(spark, data_dir))
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_products_per_category(typed_sales(spark, data_dir))
+
+
+def discount_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.discount_lines(typed_sales(spark, data_dir))
+
+
+def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.refund_summary(typed_sales(spark, data_dir))
+
+
+def expired_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.expired_product_sales(typed_sales(spark, data_dir))
+
+
+def product_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.product_rating_trend(typed_sales(spark, data_dir))
+
+
+def geo_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.geo_revenue_rollup(typed_sales(spark, data_dir))
+
+
+def mart_time_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.mart_time_filled(typed_sales(spark, data_dir))
+
+
+def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekday_sales(typed_sales(spark, data_dir))
+
+
+def pet_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.pet_affinity(typed_sales(spark, data_dir))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.product_price_history(typed_sales(spark, data_dir))
+
+
+def store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.store_daily_sales(typed_sales(spark, data_dir))
+
+
+def latest_product_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.latest_product_stock(_typed_with_landing(spark, data_dir))
+
+
+def customer_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.customer_latest_profile(_typed_with_landing(spark, data_dir))
+
+
+def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.customer_history_scd2(_typed_with_landing(spark, data_dir))
+
+
+def rating_units_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rating_units_regression(mart_quality(spark, data_dir))
+
+
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_customers(typed_sales(spark, data_dir))
+
+
+def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_ticket_quantiles(typed_sales(spark, data_dir))
+
+
+def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_groups(typed_sales(spark, data_dir))
+
+
+def customer_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = typed_sales(spark, data_dir)
+    return identity.customer_entity_resolution(typed, star.dim_customer(typed))
+
+
+def product_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.product_identity_components(typed_sales(spark, data_dir))

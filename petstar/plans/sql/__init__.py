@@ -36,9 +36,12 @@ def statement(name: str) -> str:
     body = _text(name)
     if not deps:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in deps)
+    ctes = ",\n".join(f"{d.lstrip('_')} AS (\n{_text(d)}\n)" for d in deps)
     return f"WITH {ctes}\n{body}"
 
 
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    """Names of the jobs with reference SQL (files starting with '_' are shared building blocks)."""
+    return sorted(
+        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql") and not p.name.startswith("_")
+    )
