@@ -13,12 +13,15 @@ def _ddl(df: DataFrame) -> str:
 
 
 def ensure_table(df: DataFrame, name: str, path: str, database: str | None = None) -> str:
-    """Create ``name`` over ``path`` with ``df``'s column names and types if it does not exist yet."""
+    """Register ``name`` over the Parquet data at ``path``: created with ``df``'s column names and
+    types if absent, otherwise pointed at ``path``; returns the qualified name."""
     spark = df.sparkSession
     qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(df)}) USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {qualified}")
     return qualified
 
 
@@ -34,17 +37,13 @@ def write_sorted_table(
 
     Range partitioning keeps files ordered across one another, so min/max
     statistics let readers skip whole files on key filters. With ``table``,
-    the location is also registered in the catalog (created if absent) so SQL
-    reads it by name.
+    the location is then registered in the catalog so SQL reads it by name.
     """
     order = [F.col(k).asc_nulls_first() for k in keys]
     laid = df.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = laid.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if table:
-        qualified = ensure_table(df, table, path, database)
-        writer.parquet(path)
-        df.sparkSession.catalog.refreshTable(qualified.replace("`", ""))
-    else:
-        writer.parquet(path)
+    writer.parquet(path)
+    if table and not partition_by:
+        ensure_table(df, table, path, database)
