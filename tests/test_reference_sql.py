@@ -9,10 +9,10 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from petstar.plans import analytics, checks, files, marts, quality, reports, star
+from petstar.plans import analytics, checks, files, incremental, marts, quality, reports, star
 from petstar.plans.sql import available, statement
 
-MODULES = (star, marts, reports, checks, quality, files, analytics)
+MODULES = (star, marts, reports, checks, quality, files, analytics, incremental)
 JOBS = {name: getattr(m, name) for m in MODULES for name in available() if hasattr(m, name)}
 
 
