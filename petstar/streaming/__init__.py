@@ -1 +1 @@
-"""Streaming of the pet-shop sales engine."""
+"""Structured Streaming jobs over sales files as they land."""
