@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petstar.operators import analytics, cleaning, identity, profiles, sketches, star
+from petstar.operators import analytics, cleaning, forecast, identity, profiles, segments, sketches, star
 from petstar.plans.marts import mart_quality
 from petstar.plans.star import typed_sales
 from petstar.sources.tables import sale_rows
@@ -109,3 +109,11 @@ def customer_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.product_identity_components(typed_sales(spark, data_dir))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.revenue_forecast(typed_sales(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.customer_segments(typed_sales(spark, data_dir))
