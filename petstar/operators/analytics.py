@@ -360,3 +360,33 @@ def approx_ticket_quantiles(typed: DataFrame, accuracy: int = 10000) -> DataFram
     return out.select(
         "product_category", "lines", *[_money(F.col("q")[i]).alias(n) for i, n in enumerate(("p50", "p90", "p99"))]
     )
+
+
+def store_month_growth(typed: DataFrame) -> DataFrame:
+    """Monthly revenue per store (name, city, country as in the store mart) with change from its previous month present.
+
+    The window runs over one row per store and month, bounded by the calendar per store.
+    """
+    keys = [
+        F.coalesce("store_name", F.lit(UNKNOWN)).alias("store_name"),
+        F.coalesce("store_city", F.lit(UNKNOWN)).alias("city"),
+        F.coalesce("store_country", F.lit(UNKNOWN)).alias("country"),
+    ]
+    monthly = (
+        typed.where(F.col("sale_date").isNotNull())
+        .groupBy(*keys, month_start("sale_date").alias("month"))
+        .agg(_long(F.count(F.lit(1))).alias("sales"), _money(F.sum("sale_total_price")).alias("revenue"))
+    )
+    w = Window.partitionBy("store_name", "city", "country").orderBy("month")
+    with_prev = monthly.withColumn("previous_revenue", F.lag("revenue").over(w))
+    return with_prev.withColumn("revenue_change_pct", pct_change("revenue", "previous_revenue"))
+
+
+def supplier_category_mix(typed: DataFrame) -> DataFrame:
+    """Revenue per supplier country and product category, with the category's share of the country's revenue."""
+    cells = typed.groupBy(
+        F.coalesce("supplier_country", F.lit(UNKNOWN)).alias("supplier_country"), "product_category"
+    ).agg(_long(F.count(F.lit(1))).alias("sales"), _money(F.sum("sale_total_price")).alias("revenue"))
+    total = F.sum("revenue").over(Window.partitionBy("supplier_country"))
+    share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
+    return cells.withColumn("revenue_share", share)

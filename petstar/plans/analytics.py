@@ -117,3 +117,11 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(typed_sales(spark, data_dir))
+
+
+def store_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.store_month_growth(typed_sales(spark, data_dir))
+
+
+def supplier_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.supplier_category_mix(typed_sales(spark, data_dir))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Mapping
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -59,7 +60,9 @@ class DirectoryStore:
     """
 
     def __init__(self, root: str):
-        self.root = root
+        # Spark reports its folders as ``file:`` URIs; Python I/O needs the plain path.
+        parsed = urlparse(root)
+        self.root = parsed.path if parsed.scheme == "file" else root
 
     def folder(self, table: str) -> str:
         return os.path.join(self.root, table)
