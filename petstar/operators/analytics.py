@@ -48,9 +48,9 @@ def customer_rfm(typed: DataFrame) -> DataFrame:
         F.min("sale_date").alias("first_sale"),
         F.max("sale_date").alias("last_sale"),
     )
-    # One row: the latest sale date of the whole input.
-    as_of = typed.agg(F.max("sale_date").alias("as_of"))
-    out = per_customer.crossJoin(F.broadcast(as_of))
+    # The latest sale date of the whole input, as a scalar subquery.
+    as_of = typed.agg(F.max("sale_date")).scalar()
+    out = per_customer.withColumn("as_of", as_of)
     return out.select(
         "customer_email",
         "frequency",

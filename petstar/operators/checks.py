@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petstar.schema import DIM_DATE_COLUMNS, ENTITY_DIMENSIONS, MART_NAMES, MART_NULLABLE_COLUMNS
@@ -145,21 +145,17 @@ def reconcile_totals(typed: DataFrame, fact: DataFrame, marts: Mapping[str, Data
 
 
 def profile_distinct(typed: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """One row of distinct counts; each is its own aggregate so no count is expanded across the others."""
+    """One row of distinct counts; each is its own aggregate (a scalar subquery), so no count is expanded across the others."""
 
-    def distinct_of(cols: Sequence[str], name: str, where=None) -> DataFrame:
+    def distinct_of(cols: Sequence[str], name: str, where=None) -> Column:
         src = typed if where is None else typed.where(where)
-        return src.select(*cols).distinct().agg(F.count(F.lit(1)).alias(name))
+        return src.select(*cols).distinct().agg(F.count(F.lit(1))).scalar().alias(name)
 
-    parts = [
+    return typed.sparkSession.range(1).select(
         distinct_of(["sale_date"], "sale_dates", F.col("sale_date").isNotNull()),
         distinct_of(["product_name", "product_category"], "product_groups"),
-        dim_product.agg(F.count(F.lit(1)).alias("product_snapshots")),
+        dim_product.agg(F.count(F.lit(1))).scalar().alias("product_snapshots"),
         distinct_of(["customer_email"], "emails", F.col("customer_email").isNotNull()),
         distinct_of(["source_file"], "files"),
         distinct_of(["source_file", "source_row"], "sale_identities"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)
-    return out
+    )

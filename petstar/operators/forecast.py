@@ -38,12 +38,16 @@ def revenue_forecast(typed: DataFrame, horizon: int = HORIZON) -> DataFrame:
     season = monthly.groupBy("product_category", F.month("month").alias("calendar_month")).agg(
         F.avg("revenue").alias("month_mean")
     )
-    # The months to forecast follow the last month of the whole input: a one-row table.
-    last = monthly.agg(F.max("month").alias("last_month"))
-    ahead = last.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"), "last_month").select(
-        F.add_months("last_month", F.col("k")).alias("month")
+    # The months to forecast follow the last month of the whole input (a scalar subquery);
+    # each category's fit row is expanded into its ``horizon`` months.
+    last = monthly.agg(F.max("month")).scalar()
+    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+    grid = (
+        fit.select("*", steps.alias("k"))
+        .withColumn("month", F.add_months(last, F.col("k")))
+        .drop("k")
+        .withColumn("calendar_month", F.month("month"))
     )
-    grid = fit.crossJoin(F.broadcast(ahead)).withColumn("calendar_month", F.month("month"))
     with_season = grid.join(season, ["product_category", "calendar_month"], "left")
     t = (F.year("month") * 12 + F.month("month")).cast("double")
     trend = F.coalesce(F.col("intercept") + F.col("slope") * t, F.col("mean_revenue"))

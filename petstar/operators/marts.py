@@ -334,9 +334,9 @@ def finish_quality(partials: DataFrame) -> DataFrame:
     reviews = global_rank(
         worst, [F.col("average_reported_review_count").desc_nulls_last(), *ties], "review_count_rank"
     )
-    # A one-row table: broadcasting it is bounded by construction.
-    corr = rating_units_correlation(base)
-    out = reviews.crossJoin(F.broadcast(corr))
+    # One value over all groups, attached as a scalar subquery (computed once, no join).
+    corr = rating_units_correlation(base).scalar()
+    out = reviews.withColumn("rating_sales_correlation", corr)
     return out.select(
         "product_name",
         "product_category",

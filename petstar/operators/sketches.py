@@ -90,15 +90,14 @@ def heavy_groups(typed: DataFrame, share: float = 0.01, k: int = 1999) -> DataFr
     drops every group well below it.
     """
     summaries = typed.select("product_name", "product_category").mapInArrow(_summaries(k), SUMMARY_SCHEMA)
-    n = summaries.where("is_total").agg(F.sum("rows").alias("n"))
+    n = summaries.where("is_total").agg(F.sum("rows")).scalar()
     merged = (
         summaries.where(~F.col("is_total"))
         .groupBy("product_name", "product_category")
         .agg(F.sum("est").alias("est_sales"))
     )
     slack = 1.0 / (k + 1)
-    # ``n`` is one row: broadcasting it is bounded by construction.
-    counters = merged.crossJoin(F.broadcast(n))
-    return counters.where(F.col("est_sales") > F.col("n") * F.lit(share - slack)).select(
+    # ``n`` (all rows) is a scalar subquery, computed once.
+    return merged.where(F.col("est_sales") > n * F.lit(share - slack)).select(
         "product_name", "product_category", F.col("est_sales").cast("long").alias("est_sales")
     )

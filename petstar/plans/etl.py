@@ -84,13 +84,17 @@ def run_full_etl(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 
 def layer_counts(spark: SparkSession, run_dir: str) -> DataFrame:
-    raw = spark.read.parquet(f"{run_dir}/raw").agg(F.count(F.lit(1)).alias("raw_rows"))
-    fact = spark.read.parquet(f"{run_dir}/star/fact_sales").agg(F.count(F.lit(1)).alias("fact_rows"))
+    """One row: raw rows, fact rows, mart count and all mart rows of a finished run (each count a scalar subquery)."""
+    raw = spark.read.parquet(f"{run_dir}/raw").agg(F.count(F.lit(1)))
+    fact = spark.read.parquet(f"{run_dir}/star/fact_sales").agg(F.count(F.lit(1)))
     mart_rows = None
     for name in MART_NAMES:
         c = spark.read.parquet(f"{run_dir}/marts/{name}").agg(F.count(F.lit(1)).alias("n"))
         mart_rows = c if mart_rows is None else mart_rows.unionByName(c)
-    total = mart_rows.agg(F.sum("n").cast("long").alias("mart_rows"))
-    return raw.crossJoin(fact).crossJoin(total).select(
-        F.col("raw_rows").cast("long"), F.col("fact_rows").cast("long"), F.lit(len(MART_NAMES)).alias("mart_count"), "mart_rows"
+    total = mart_rows.agg(F.sum("n"))
+    return spark.range(1).select(
+        raw.scalar().cast("long").alias("raw_rows"),
+        fact.scalar().cast("long").alias("fact_rows"),
+        F.lit(len(MART_NAMES)).alias("mart_count"),
+        total.scalar().cast("long").alias("mart_rows"),
     )

@@ -1,7 +1,7 @@
 """Result tables kept by streaming jobs: versions written per micro-batch, read at the newest.
 
-A micro-batch writes the whole new state of a small result table to
-``<root>/v=<batch id>``. Spark replays a batch after a restart under the same
+A micro-batch writes the whole new state of a small result table (one bounded
+by the calendar, such as days times countries) to ``<root>/v=<batch id>``. Spark replays a batch after a restart under the same
 id, so the replay overwrites its own version and nothing is counted twice.
 """
 
@@ -28,15 +28,3 @@ def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
-
-
-def upsert(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """``current`` with the rows of ``updates`` replacing those of equal keys (NULL equal to NULL)."""
-    if current is None:
-        return updates
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(updates[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(updates, cond, "left_anti")
-    return kept.unionByName(updates)
