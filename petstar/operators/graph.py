@@ -5,8 +5,11 @@ a source id) instead of to each other, so a group of m members costs m edges,
 never m^2 pairs. Every round sends each hub the smallest label among its
 members and each member the smallest label among its hubs; each round is two
 aggregations with map-side combine, so a huge hub is one partial row per task.
-Labels are checkpointed every round to keep the lineage short, and the loop
-ends when no label changes.
+A label is itself a member of the component, so each round also replaces a
+member's label by its label's label (pointer jumping): a label travels twice
+as far per round, and a long chain settles in about log2(length) rounds
+instead of one round per link. Labels are checkpointed every round to keep
+the lineage short, and the loop ends when no label changes.
 """
 
 from __future__ import annotations
@@ -29,9 +32,16 @@ def member_components(members: DataFrame, edges: DataFrame, max_rounds: int = 10
     for _ in range(max_rounds):
         hubs = links.join(labels, "member").groupBy("hub").agg(F.min("label").alias("hub_label"))
         reached = links.join(hubs, "hub").groupBy("member").agg(F.min("hub_label").alias("reached"))
+        stepped = labels.join(reached, "member", "left").select(
+            "member", F.least("label", F.coalesce("reached", "label")).alias("label"), F.col("label").alias("old")
+        )
+        # The current label of each label in use (one row per distinct label).
+        jumps = stepped.select("label").distinct().join(
+            labels.select(F.col("member").alias("label"), F.col("label").alias("jump")), "label"
+        )
         updated = (
-            labels.join(reached, "member", "left")
-            .select("member", F.least("label", F.coalesce("reached", "label")).alias("label"), F.col("label").alias("old"))
+            stepped.join(jumps, "label", "left")
+            .select("member", F.least("label", F.coalesce("jump", "label")).alias("label"), "old")
             .checkpoint(eager=True)
         )
         changed = updated.where(F.col("label") < F.col("old")).limit(1).count()

@@ -69,3 +69,19 @@ def test_product_components_match_union_find(spark, odd):
     assert set(got) == set(members)
     for m, (label, group) in expected.items():
         assert got[m] == (label, len(group), len(hubs_of[label]))
+
+
+def test_long_chain_settles_within_round_limit(spark):
+    # A path of 300 members, each linked to the next through its own hub, numbered so
+    # the smallest member sits at one end: one hop per round would need 300 rounds.
+    from petstar.operators.graph import member_components
+
+    n = 300
+    pairs = [(f"m{i:04d}", f"h{i}") for i in range(n - 1)] + [(f"m{i + 1:04d}", f"h{i}") for i in range(n - 1)]
+    pairs.append(("m0299", "h-end"))
+    names = [f"m{i:04d}" for i in range(n)] + ["lonely"]
+    members = spark.createDataFrame([(m,) for m in names], "member string")
+    edges = spark.createDataFrame(pairs, "member string, hub string")
+    got = {r["member"]: r["label"] for r in member_components(members, edges, max_rounds=30).collect()}
+    expected = _components(pairs, names)
+    assert got == {m: label for m, (label, _) in expected.items()}
