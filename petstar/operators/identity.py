@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petstar.operators.graph import member_components
+from petstar.operators.ranking import global_rank
 from petstar.operators.star import entity_key
 from petstar.schema import DIM_CUSTOMER
 
@@ -31,6 +32,57 @@ def customer_entity_resolution(typed: DataFrame, dim_customer: DataFrame) -> Dat
     )
 
 
+def customer_lifetime_value(typed: DataFrame, resolution: DataFrame) -> DataFrame:
+    """Spend per resolved customer entity instead of per raw email, with its first and last sale.
+
+    ``resolution`` is the output of :func:`customer_entity_resolution`. Sales
+    are first collapsed to one row per customer snapshot (and its lower-cased
+    email), so the join to the resolution is between two tables of dimension
+    size and a customer with a huge number of sales is combined map-side. The
+    entity's distinct emails are counted in a second aggregation step per
+    (entity, email). ``revenue_rank`` numbers entities by revenue, highest
+    first (NULL revenue last), ties broken by entity key.
+    """
+    email = F.lower(F.col("customer_email"))
+    per_snapshot = typed.groupBy(
+        entity_key(DIM_CUSTOMER).alias("customer_key"), F.when(email != F.lit(""), email).alias("email")
+    ).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum(F.col("sale_quantity").cast("long")).alias("units"),
+        F.sum("sale_total_price").alias("spent"),
+        F.min("sale_date").alias("first_sale"),
+        F.max("sale_date").alias("last_sale"),
+    )
+    entities = per_snapshot.join(resolution.select("customer_key", "entity_key", "entity_size"), "customer_key")
+    per_email = entities.groupBy("entity_key", "entity_size", "email").agg(
+        F.sum("sales").alias("sales"),
+        F.sum("units").alias("units"),
+        F.sum("spent").alias("spent"),
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"),
+    )
+    per_entity = per_email.groupBy("entity_key", "entity_size").agg(
+        F.count("email").cast("long").alias("emails"),
+        F.sum("sales").cast("long").alias("sales"),
+        F.sum("units").cast("long").alias("units_sold"),
+        F.sum("spent").cast("decimal(18,2)").alias("revenue"),
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"),
+    )
+    out = per_entity.select(
+        "entity_key",
+        F.col("entity_size").alias("snapshots"),
+        "emails",
+        "sales",
+        "units_sold",
+        "revenue",
+        "first_sale",
+        "last_sale",
+        F.datediff("last_sale", "first_sale").cast("int").alias("lifetime_days"),
+    )
+    return global_rank(out, [F.col("revenue").desc_nulls_last(), F.col("entity_key")], "revenue_rank")
+
+
 def product_identity_components(typed: DataFrame) -> DataFrame:
     """Source product ids tied together by the product groups (name, category) they were sold as."""
     rows = typed.where(F.col("sale_product_id").isNotNull() & F.col("product_name").isNotNull())

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from petstar.functions.calendar import month_start
 from petstar.functions.keys import record_text
 from petstar.functions.parse import trim_spaces
 from petstar.operators.cleaning import typed_field
@@ -120,6 +121,48 @@ def late_rows_by_file(typed: DataFrame, lag_days: int = 30) -> DataFrame:
     )
 
 
+def late_row_impact(typed: DataFrame, grace_days: int = 3) -> DataFrame:
+    """Per sale month: how much of its revenue arrived after the month was closed.
+
+    A month closes ``grace_days`` days after its last day. A row of that month
+    in a file landed (UTC calendar date of ``landed_at``) after the close
+    changes figures that were already reported, so its revenue sizes the
+    restatement. Rows without a sale date belong to no month and are left out.
+    Lateness is decided per row; files are counted once per month in a first
+    aggregation by (month, file), so a large month is combined map-side.
+    """
+    month = month_start("sale_date")
+    close = F.date_add(F.last_day("sale_date"), grace_days)
+    late = F.to_date("landed_at") > close
+    price = F.col("sale_total_price")
+    per_file = (
+        typed.where(F.col("sale_date").isNotNull())
+        .groupBy(month.alias("sale_month"), "source_file")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(price).alias("revenue"),
+            F.count_if(late).alias("late_rows"),
+            F.sum(F.when(late, price)).alias("late_revenue"),
+            F.max("landed_at").alias("landed_at"),
+        )
+    )
+    per_month = per_file.groupBy("sale_month").agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+        F.sum("late_rows").cast("long").alias("late_rows"),
+        F.coalesce(F.sum("late_revenue"), F.lit(0)).cast("decimal(18,2)").alias("late_revenue"),
+        F.count_if(F.col("late_rows") > 0).cast("long").alias("late_files"),
+        F.max("landed_at").alias("last_landed_at"),
+    )
+    share = F.when(
+        F.col("revenue") != 0, F.col("late_revenue").cast("double") / F.col("revenue").cast("double")
+    )
+    return per_month.select(
+        "sale_month", "rows", "revenue", "late_rows", "late_revenue", "late_files",
+        share.alias("late_revenue_share"), "last_landed_at",
+    )
+
+
 def reason_codes(raw_typed: DataFrame) -> Column:
     """Sorted reason codes of one row: 'bad_<field>' for unparseable typed fields, 'missing_id'."""
     codes = []

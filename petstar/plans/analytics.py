@@ -107,6 +107,12 @@ def customer_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.customer_entity_resolution(typed, star.dim_customer(typed))
 
 
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = typed_sales(spark, data_dir)
+    resolution = identity.customer_entity_resolution(typed, star.dim_customer(typed))
+    return identity.customer_lifetime_value(typed, resolution)
+
+
 def product_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.product_identity_components(typed_sales(spark, data_dir))
 

@@ -25,6 +25,10 @@ def late_rows_by_file(spark: SparkSession, data_dir: str, lag_days: int = 30) ->
     return quality.late_rows_by_file(cleaning.typed_sales(sale_rows(spark, data_dir), keep=["landed_at"]), lag_days)
 
 
+def late_row_impact(spark: SparkSession, data_dir: str, grace_days: int = 3) -> DataFrame:
+    return quality.late_row_impact(cleaning.typed_sales(sale_rows(spark, data_dir), keep=["landed_at"]), grace_days)
+
+
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows with their reasons (the clean rows are the other half of the split)."""
     return quality.split_quarantine(sale_rows(spark, data_dir))[1]

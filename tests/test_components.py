@@ -85,3 +85,42 @@ def test_long_chain_settles_within_round_limit(spark):
     got = {r["member"]: r["label"] for r in member_components(members, edges, max_rounds=30).collect()}
     expected = _components(pairs, names)
     assert got == {m: label for m, (label, _) in expected.items()}
+
+
+def test_customer_lifetime_value_matches_brute_force(spark, odd):
+    from decimal import Decimal
+
+    typed = star.typed_sales(spark, odd)
+    resolution = identity.customer_entity_resolution(typed, star_ops.dim_customer(typed))
+    entity_of = {r[0]: (r[1], r[2]) for r in resolution.collect()}
+    rows = typed.select(
+        entity_key(DIM_CUSTOMER), "customer_email", "sale_quantity", "sale_total_price", "sale_date"
+    ).collect()
+    expected: dict = {}
+    for key, email, qty, price, day in rows:
+        ent, size = entity_of[key]
+        e = expected.setdefault(ent, {"size": size, "emails": set(), "sales": 0, "units": None, "spent": None, "days": []})
+        e["sales"] += 1
+        if email and email.lower():
+            e["emails"].add(email.lower())
+        if qty is not None:
+            e["units"] = (e["units"] or 0) + qty
+        if price is not None:
+            e["spent"] = (e["spent"] or Decimal(0)) + price
+        if day is not None:
+            e["days"].append(day)
+    order = sorted(expected, key=lambda k: (expected[k]["spent"] is None, -(expected[k]["spent"] or 0), k))
+    got = {r["entity_key"]: r for r in analytics.customer_lifetime_value(spark, odd).collect()}
+    assert set(got) == set(expected)
+    for rank, ent in enumerate(order, start=1):
+        e, g = expected[ent], got[ent]
+        first = min(e["days"]) if e["days"] else None
+        last = max(e["days"]) if e["days"] else None
+        assert g["snapshots"] == e["size"]
+        assert g["emails"] == len(e["emails"])
+        assert g["sales"] == e["sales"]
+        assert g["units_sold"] == e["units"]
+        assert g["revenue"] == e["spent"]
+        assert (g["first_sale"], g["last_sale"]) == (first, last)
+        assert g["lifetime_days"] == ((last - first).days if first else None)
+        assert g["revenue_rank"] == rank
