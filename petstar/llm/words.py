@@ -72,8 +72,8 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(values) + 1)[starts])
 
 
-def hashed_words(texts: pa.Array) -> Iterator[Words]:
-    """``Words`` of slices of ``texts`` in order; null counts as empty."""
+def text_slices(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Consecutive parts of ``texts`` with their bytes and offsets; null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
@@ -82,10 +82,17 @@ def hashed_words(texts: pa.Array) -> Iterator[Words]:
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield _words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        own = offsets[first : last + 1]
+        yield texts.slice(first, last - first), data[own[0] : own[-1]], own - own[0]
         first = last
 
 
+def hashed_words(texts: pa.Array) -> Iterator[Words]:
+    """``Words`` of slices of ``texts`` in order."""
+    for _, data, offsets in text_slices(texts):
+        yield _words(data, offsets)
+
+
 def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
     solid = ~_IS_SPACE[data]
     opens, closes = solid.copy(), solid.copy()
