@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ THRESHOLD = 0.3
 TREES = 20
 DEPTH = 4
 PENALTY = 0.001
+#: Labelled texts that training uses at most, about; a larger set is sampled.
+EXAMPLES = 20_000
 
 
 def text_statistics(text: Column) -> Column:
@@ -91,29 +94,53 @@ class RuleEnsemble:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
 
 
+def lasso_weights(held: np.ndarray, good: np.ndarray, penalty: float, steps: int = 400) -> tuple[float, np.ndarray]:
+    """Intercept and weights of a logistic regression whose weights pay ``penalty`` each for their size.
+
+    ``held`` tells which rule (column) holds for which text (row).
+    """
+    inputs = np.hstack([held, np.ones((len(held), 1))]).astype(np.float32)
+    direction = np.ones(inputs.shape[1], dtype=np.float32)
+    for _ in range(20):
+        direction = inputs.T @ (inputs @ direction)
+        size = np.linalg.norm(direction)
+        direction /= size
+    step = 4 * len(held) / (1.05 * size)
+    shrink = np.append(np.full(held.shape[1], step * penalty), 0.0)
+    weights = ahead = np.zeros(inputs.shape[1])
+    pace = 1.0
+    for _ in range(steps):
+        slope = inputs.T @ (1 / (1 + np.exp(-(inputs @ ahead))) - good) / len(held)
+        moved = ahead - step * slope
+        new = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
+        next_pace = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
+        ahead, weights, pace = new + (pace - 1) / next_pace * (new - weights), new, next_pace
+    return float(weights[-1]), weights[:-1]
+
+
 def fit_rules(examples: DataFrame, trees: int = TREES, depth: int = DEPTH, penalty: float = PENALTY) -> RuleEnsemble:
-    """Learn from the stored table ``examples`` (statistics, quality 0 or 1).
+    """Learn from the stored table ``examples`` (statistics, quality 0 or 1), of at most about ``EXAMPLES`` rows.
 
     Without examples of both kinds there is nothing to tell apart: the score is
     then their share of good texts, smoothed by one of each kind.
     """
-    found = {row.quality: row["count"] for row in examples.groupBy("quality").count().collect()}
-    if len(found) < 2:
-        return RuleEnsemble(math.log((found.get(1, 0) + 1) / (found.get(0, 0) + 1)), {})
-    names = examples.schema["statistics"].dataType.names
-    statistics = F.col("statistics")
+    known = examples.select("statistics.*", "quality").toPandas()
+    good = known.pop("quality").to_numpy(dtype=float)
+    if len(set(good)) < 2:
+        return RuleEnsemble(math.log((good.sum() + 1) / (len(good) - good.sum() + 1)), {})
+    names = list(known.columns)
     vectors = examples.select(
-        F.col("quality").cast("double").alias("label"), array_to_vector(F.array(*(statistics[n] for n in names))).alias("features")
+        F.col("quality").cast("double").alias("label"),
+        array_to_vector(F.array(*(F.col("statistics")[n] for n in names))).alias("features"),
     )
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1, featureSubsetStrategy="onethird").fit(vectors)
     rules = sorted(set().union(*(tree_rules(tree._call_java("rootNode"), names) for tree in forest.trees)))
-    held = examples.select(
-        F.col("quality").cast("double").alias("label"),
-        array_to_vector(F.array(*(rule_column(rule, statistics).cast("double") for rule in rules))).alias("features"),
+    values = {name: known[name].to_numpy() for name in names}
+    held = np.stack(
+        [np.all([(values[n] > low) & (values[n] <= high) for n, low, high in rule], axis=0) for rule in rules], axis=1
     )
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60).fit(held)
-    weights = {rule: float(w) for rule, w in zip(rules, lasso.coefficients.toArray()) if abs(w) > 1e-6}
-    return RuleEnsemble(float(lasso.intercept), weights)
+    intercept, weights = lasso_weights(held, good, penalty)
+    return RuleEnsemble(intercept, {rule: float(w) for rule, w in zip(rules, weights) if abs(w) > 1e-4})
 
 
 def held_out(doc_id: Column) -> Column:
@@ -124,7 +151,9 @@ def held_out(doc_id: Column) -> Column:
 def fitted(statistics: DataFrame, labels: DataFrame) -> RuleEnsemble:
     """Rules from the stored table ``statistics`` (doc_id, statistics) and the labels outside the held-out fifth."""
     known = labels.where("quality IN (0, 1)").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    return fit_rules(stored(statistics.join(known, "doc_id").select("statistics", "quality"), "quality-examples"))
+    share = min(1.0, EXAMPLES / max(1, known.count()))
+    examples = statistics.join(known.sample(share, seed=1), "doc_id").select("statistics", "quality")
+    return fit_rules(stored(examples.coalesce(4), "quality-examples"))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from petstar.llm.tokens import encoder
 
 BLOCK_TOKENS = 1 << 21
+#: Ids below this are counted in a table with a place for each; larger ones are sorted.
+COUNTED_IDS = 1 << 22
 _HEAD = "<4sII"
 _HEAD_BYTES = struct.calcsize(_HEAD)
 _MAGIC = b"TOKR"
@@ -39,17 +41,21 @@ BLOCKS = "part int, tokens_before long, tokens long, doc_ids array<long>, doc_to
 
 def pack(ids: np.ndarray) -> bytes:
     """The block of an array of ids."""
-    found, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
+    if len(ids) and ids.max() < COUNTED_IDS:
+        counts, place = np.bincount(ids), ids
+        found = np.arange(len(counts), dtype=np.uint32)
+    else:
+        found, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
     rank = np.empty(len(found), dtype=np.uint32)
-    rank[order] = np.arange(len(found), dtype=np.uint32)
+    rank[order] = np.arange(len(order), dtype=np.uint32)
     values = rank[place]
     sizes = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
     codes = np.zeros(-(-len(ids) // 4) * 4, dtype=np.uint8)
     codes[: len(ids)] = sizes
     control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
     data = values.astype("<u4").view(np.uint8).reshape(-1, 4)[_COLUMNS <= sizes[:, None]]
-    head = struct.pack(_HEAD, _MAGIC, len(ids), len(found))
+    head = struct.pack(_HEAD, _MAGIC, len(ids), len(order))
     return b"".join([head, found[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()])
 
 

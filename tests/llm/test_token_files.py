@@ -15,7 +15,9 @@ from petstar.llm.tokens import encoder, token_lengths
 
 # Invented texts with odd white space, marks of the tokenizer's own, and letters outside the basic plane.
 TEXTS = [
-    "Hello, World's  end\n\n", None, "", " \t", "a b\x1cc ΑΣ Σ", "<|endoftext|>x <|endoftext|>", "日本語 𐍈 é", "don't 123 " * 3000
+    "Hello, World's  end\n\n", None, "", " \t", "a b\x1cc ΑΣ Σ", "<|endoftext|>x <|endoftext|>", "日本語 𐍈 é", "don't 123 " * 3000,
+    "ÀÉÎ ß ŒUVRE ǅ İi naïve's L'ÉTÉ, ½ x² a\xa0b \xad- e\u0301 ''s 'S 'ſ (a)[b] <|endoftext|", " ".join(map(chr, range(33, 1500))),
+    "".join(map(chr, range(33, 600))),
 ]
 
 
