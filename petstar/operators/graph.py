@@ -14,22 +14,25 @@ the lineage short, and the loop ends when no label changes.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petstar.session import checkpoint_dir
 
 
-def member_components(members: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def member_components(members: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(member, label): label is the smallest member in its component.
 
     ``members`` has a column ``member``; ``edges`` has ``member`` and ``hub``.
-    Members without edges form their own components.
+    Members without edges form their own components. Rounds go on until no
+    label changes, unless ``max_rounds`` sets a limit, beyond which this raises.
     """
     checkpoint_dir(members.sparkSession)
     links = edges.select("member", "hub").distinct().checkpoint(eager=True)
     labels = members.select("member").distinct().withColumn("label", F.col("member")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for _ in count() if max_rounds is None else range(max_rounds):
         hubs = links.join(labels, "member").groupBy("hub").agg(F.min("label").alias("hub_label"))
         reached = links.join(hubs, "hub").groupBy("member").agg(F.min("hub_label").alias("reached"))
         stepped = labels.join(reached, "member", "left").select(

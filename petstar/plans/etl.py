@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +20,11 @@ from petstar.operators import checks
 from petstar.plans.marts import marts_from_star, write_marts
 from petstar.plans.star import read_star, write_star
 from petstar.operators.cleaning import typed_sales
-from petstar.session import warehouse_dir
+from petstar.session import is_missing, warehouse_dir
+from petstar.sinks.tables import ensure_table
 from petstar.sources import csv_extracts
 from petstar.sources.tables import extract_files
-from petstar.schema import MART_NAMES
+from petstar.schema import MART_NAMES, STAR_TABLES
 
 
 class IntegrityError(RuntimeError):
@@ -61,12 +63,21 @@ def publish(spark: SparkSession, root: str, run_dir: str) -> None:
     spark.createDataFrame([(stamp, run_dir)], "published_at long, run_dir string").coalesce(1).write.json(marker)
 
 
+def register_tables(spark: SparkSession, run_dir: str) -> None:
+    """Let SQL read the published run by name: ``raw_sales``, the star tables and the marts."""
+    folders = {"raw_sales": "raw"} | {n: f"star/{n}" for n in STAR_TABLES} | {n: f"marts/{n}" for n in MART_NAMES}
+    for name, folder in folders.items():
+        ensure_table(spark.read.parquet(f"{run_dir}/{folder}"), name, f"{run_dir}/{folder}")
+
+
 def published_run(spark: SparkSession, root: str) -> str | None:
     """The run folder of the newest complete marker, or None before the first publish."""
     try:
         markers = spark.read.schema("published_at long, run_dir string").json(f"{root}/_published/*/*.json")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
     newest = markers.orderBy(F.col("published_at").desc()).limit(1).collect()
     return newest[0]["run_dir"] if newest else None
 
@@ -77,9 +88,10 @@ def run_full_etl(spark: SparkSession, data_dir: str, root: str | None = None) ->
     run_dir = f"{root}/runs/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     raw = land(spark, extract_files(spark, data_dir), f"{run_dir}/raw")
     write_star(typed_sales(raw), f"{run_dir}/star")
-    write_marts(spark, marts_from_star(spark, f"{run_dir}/star"), f"{run_dir}/marts")
+    write_marts(spark, marts_from_star(spark, f"{run_dir}/star"), f"{run_dir}/marts", register=False)
     verify_star(spark, f"{run_dir}/star")
     publish(spark, root, run_dir)
+    register_tables(spark, run_dir)
     return layer_counts(spark, run_dir)
 
 

@@ -17,17 +17,18 @@ import time
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petstar.operators import cleaning, marts, star
 from petstar.functions.keys import hash_key
 from petstar.schema import DIM_PRODUCT, MART_NAMES, STAR_TABLES
-from petstar.session import warehouse_dir
+from petstar.session import is_missing, warehouse_dir
 from petstar.sources.tables import sale_rows
 
 LOG = "load_log"
-LOG_SCHEMA = "source_file string, landed_at timestamp_ntz, rows_loaded bigint, batch string"
+LOG_SCHEMA = "source_file string, landed_at timestamp_ntz, rows_loaded bigint, sequence bigint, batch string"
 # (the batch column of the stored log comes from its ``batch=<id>`` folders)
 # Key of each star table, by which a batch adds only rows not stored yet.
 STAR_KEYS = {
@@ -44,18 +45,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if is_missing(error):
+            return False
+        raise
 
 
 def load_log(spark: SparkSession, root: str) -> DataFrame:
     """Committed files: (source_file, landed_at, rows_loaded, batch)."""
     path = f"{root}/{LOG}"
     if not _exists(spark, path):
-        return spark.createDataFrame([], LOG_SCHEMA)
+        return spark.createDataFrame([], LOG_SCHEMA).drop("sequence")
     return spark.read.parquet(path).select("source_file", "landed_at", "rows_loaded", "batch")
 
 
+def latest_batch(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """Number and id of the batch committed last; (0, None) before the first commit."""
+    path = f"{root}/{LOG}"
+    if not _exists(spark, path):
+        return 0, None
+    last = spark.read.parquet(path).agg(F.max(F.struct("sequence", "batch")).alias("last")).first()["last"]
+    return (last["sequence"], last["batch"]) if last else (0, None)
+
+
 def committed(spark: SparkSession, root: str, table: str, schema: str | None = None) -> DataFrame | None:
     """Rows of ``table`` from committed batches only (None before the first commit)."""
     path = f"{root}/{table}"
@@ -94,6 +106,7 @@ def load_new_files(spark: SparkSession, raw: DataFrame, root: str, until=None, o
         bid = batch_id(files)
         if bid is None:
             return None
+        sequence = latest_batch(spark, root)[0] + 1
         rows = raw.join(files.select("source_file"), "source_file", "left_semi")
         typed = cleaning.typed_sales(rows).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -109,7 +122,7 @@ def load_new_files(spark: SparkSession, raw: DataFrame, root: str, until=None, o
                 on_loaded(bid, typed)
         finally:
             typed.unpersist()
-        files.select("source_file", "landed_at", F.col("rows_loaded").cast("long")).write.mode(
+        files.select("source_file", "landed_at", F.col("rows_loaded").cast("long"), F.lit(sequence).cast("long").alias("sequence")).write.mode(
             "overwrite"
         ).parquet(f"{root}/{LOG}/batch={bid}")
         return bid
@@ -139,46 +152,32 @@ def _partials_path(root: str, bid: str, kind: str) -> str:
     return f"{root}/partials/batch={bid}/{kind}"
 
 
-def _latest_marker(spark: SparkSession, root: str, name: str) -> str | None:
-    path = f"{root}/_{name}"
-    if not _exists(spark, path):
-        return None
-    rows = spark.read.parquet(path).orderBy(F.col("at").desc()).limit(1).collect()
-    return rows[0]["location"] if rows else None
-
-
-def _mark(spark: SparkSession, root: str, name: str, location: str) -> None:
-    stamp = int(time.time() * 1000)
-    spark.createDataFrame([(stamp, location)], "at long, location string").write.mode("append").parquet(f"{root}/_{name}")
-
-
 def refresh_marts(spark: SparkSession, root: str, bid: str, typed: DataFrame) -> None:
     """Add the batch's partial aggregates to the stored ones, then rewrite the six marts from them.
 
-    The new marts go to a new folder and a marker makes them current, so a
-    stop in the middle leaves the previous marts readable.
+    Both go to the batch's own folders and become current with its load-log
+    entry. After a stop in the middle, readers still see the previous marts, and
+    the next run starts from the partials of the last committed batch.
     """
-    previous = _latest_marker(spark, root, "partials")
+    previous = latest_batch(spark, root)[1]
     new_parts = marts.all_partials(star.sales_from_typed(typed))
     merged = {}
     for kind, part in new_parts.items():
         if previous is not None:
-            part = marts.merge_partials(kind, spark.read.parquet(f"{previous}/{kind}"), part)
+            part = marts.merge_partials(kind, spark.read.parquet(_partials_path(root, previous, kind)), part)
         part.write.mode("overwrite").parquet(_partials_path(root, bid, kind))
         merged[kind] = spark.read.parquet(_partials_path(root, bid, kind))
     built = marts.finish_all(merged)
     mart_dir = f"{root}/marts/batch={bid}"
     for name in MART_NAMES:
         built[name].write.mode("overwrite").parquet(f"{mart_dir}/{name}")
-    _mark(spark, root, "partials", f"{root}/partials/batch={bid}")
-    _mark(spark, root, "marts", mart_dir)
 
 
 def current_marts(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
-    loc = _latest_marker(spark, root, "marts")
-    if loc is None:
+    batch = latest_batch(spark, root)[1]
+    if batch is None:
         return None
-    return {name: spark.read.parquet(f"{loc}/{name}") for name in MART_NAMES}
+    return {name: spark.read.parquet(f"{root}/marts/batch={batch}/{name}") for name in MART_NAMES}
 
 
 def incremental_marts_refresh(spark: SparkSession, data_dir: str, root: str | None = None, until=None) -> DataFrame:

@@ -47,16 +47,19 @@ def all_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def marts_from_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
-    """The six marts from a stored star, joining only the dimensions each mart reads."""
+    """The six marts from a stored star, from the fact joined to its four entity dimensions."""
     t = read_star(spark, star_dir)
     joined = star.star_join(t["fact_sales"], t["dim_product"], t["dim_customer"], t["dim_store"], t["dim_supplier"])
     return marts.build_marts(joined)
 
 
-def write_marts(spark: SparkSession, built: dict[str, DataFrame], target: str, database: str | None = None) -> DataFrame:
-    """Store each mart ordered by its sort key, replacing earlier contents; return rows per mart."""
+def write_marts(spark: SparkSession, built: dict[str, DataFrame], target: str, database: str | None = None, register: bool = True) -> DataFrame:
+    """Store each mart ordered by its sort key, replacing earlier contents; return rows per mart.
+
+    With ``register``, SQL reads the marts by name from then on.
+    """
     for name in MART_NAMES:
-        write_sorted_table(built[name], f"{target}/{name}", MART_SORT_KEYS[name], table=name, database=database)
+        write_sorted_table(built[name], f"{target}/{name}", MART_SORT_KEYS[name], table=name if register else None, database=database)
     counts = [
         spark.read.parquet(f"{target}/{name}")
         .agg(F.count(F.lit(1)).alias("row_count"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "petstar.warehouse.dir"
@@ -43,3 +44,8 @@ def warehouse_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the warehouse root."""
     return f"{warehouse_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored at its path yet, and for no other reason."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

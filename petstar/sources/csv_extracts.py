@@ -23,7 +23,7 @@ from petstar.schema import EXTRACT_FIELDS
 
 BOM = "﻿"
 # One CSV field: a double-quoted value (doubled quotes inside) or anything up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 RAW_SCHEMA = StructType([StructField(n, StringType()) for n in (*EXTRACT_FIELDS, "source_file", "source_row")])
 
@@ -40,7 +40,7 @@ def header_line(body: Column) -> Column:
 
 def split_csv_record(line: Column) -> Column:
     """The fields of one CSV line, quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -70,6 +70,7 @@ def parse_body(body: str) -> tuple[list[str], Iterator[list[str]]]:
     """Header names and the records of one file; empty lines are skipped."""
     if body.startswith(BOM):
         body = body[1:]
+    csv.field_size_limit(2**31 - 1)  # descriptions may be of any length
     reader = csv.reader(io.StringIO(body, newline=""), strict=False)
     header = next(reader, [])
     return header, (r for r in reader if r)
@@ -107,8 +108,8 @@ def land_records(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) in (None, str(2**31 - 1)):
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", PARSE_BATCH_BYTES)
-    checked = validate_headers(files)
-    accepted = files.join(checked.where("accepted").select("file_name"), "file_name", "left_semi")
+    names = split_csv_record(header_line(F.col("body")))
+    accepted = files.where(F.size(F.array_except(F.array(*[F.lit(n) for n in EXTRACT_FIELDS]), names)) == 0)
     return accepted.select("file_name", "body").mapInArrow(_parse_batches, RAW_SCHEMA)
 
 

@@ -7,9 +7,12 @@ id, so the replay overwrites its own version and nothing is counted twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petstar.session import is_missing
+
 
 def version_path(root: str, batch_id: int) -> str:
     return f"{root}/v={batch_id:012d}"
@@ -19,8 +22,10 @@ def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest version of a table kept by :func:`write_version`, or None before the first."""
     try:
         versions = spark.read.parquet(root).select("v").distinct().orderBy(F.col("v").desc()).limit(1).collect()
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
     if not versions:
         return None
     return spark.read.parquet(version_path(root, int(versions[0]["v"])))

@@ -66,6 +66,25 @@ def test_refreshed_marts_equal_a_full_rebuild(spark, odd):
         assert rows_spark(current[name]) == rows_spark(full[name]), name
 
 
+def test_a_stop_between_mart_refresh_and_commit_counts_nothing_twice(spark, odd):
+    raw = sale_rows(spark, odd)
+    root = tempfile.mkdtemp(prefix="incr-")
+    refresh = lambda b, t: incremental.refresh_marts(spark, root, b, t)
+    incremental.load_new_files(spark, raw, root, _landing_cutoffs(raw)[0], on_loaded=refresh)
+    before = rows_spark(incremental.current_marts(spark, root)["mart_time"])
+
+    def stop(b, t):
+        refresh(b, t)
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        incremental.load_new_files(spark, raw, root, on_loaded=stop)
+    assert rows_spark(incremental.current_marts(spark, root)["mart_time"]) == before
+    incremental.load_new_files(spark, raw, root, on_loaded=refresh)
+    full = mart_ops.build_marts(star_ops.sales_from_typed(cleaning.typed_sales(raw)))
+    assert rows_spark(incremental.current_marts(spark, root)["mart_time"]) == rows_spark(full["mart_time"])
+
+
 def test_merged_product_snapshots_equal_the_dimension_over_all_rows(spark, odd):
     merged = incremental.merge_product_snapshots(spark, odd)
     typed = cleaning.typed_sales(sale_rows(spark, odd), keep=["landed_at"])

@@ -80,6 +80,8 @@ def test_failed_checks_do_not_publish(spark, sf_mid, monkeypatch):
     root = tempfile.mkdtemp(prefix="etl-")
     etl.run_full_etl(spark, sf_mid, root)
     before = etl.published_run(spark, root)
+    location = lambda: spark.table("mart_time").inputFiles()
+    read = location()
 
     def broken(*_):
         raise etl.IntegrityError("planted fault")
@@ -90,6 +92,7 @@ def test_failed_checks_do_not_publish(spark, sf_mid, monkeypatch):
     except etl.IntegrityError:
         pass
     assert etl.published_run(spark, root) == before
+    assert location() == read and all(before in path for path in read)
 
 
 def test_jdbc_round_trip_keeps_every_row(spark, sf_small):
