@@ -33,7 +33,8 @@ class Pieces:
         model = SentencePieceProcessor(model_file=path)
         self.names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self._bytes = {int(n[3:5], 16): i for i, n in enumerate(self.names) if model.is_byte(i)}
-        self._values = {i: value for value, i in self._bytes.items()}
+        values = {i: bytes([value]) for value, i in self._bytes.items()}
+        self._texts = [values.get(i) or n.replace(_SPACE, " ").encode() for i, n in enumerate(self.names)]
         special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)
         self._ids = {name: i for i, name in enumerate(self.names) if not special(i)}
         self._ranks = {name: -model.get_score(i) for name, i in self._ids.items()}
@@ -80,9 +81,7 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids."""
-        names, values = self.names, self._values
-        text = b"".join(bytes([values[i]]) if i in values else names[i].encode() for i in ids.tolist())
-        return text.decode(errors="replace").replace(_SPACE, " ")[1:]
+        return b"".join(map(self._texts.__getitem__, ids.tolist())).decode(errors="replace")[1:]
 
 
 @lru_cache(maxsize=2)
