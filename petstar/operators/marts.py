@@ -14,7 +14,8 @@ whether they come from the star join or straight from typed sales.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from petstar.functions.arithmetic import div_half_up, pct_change
 from petstar.functions.calendar import month_start, year_start
 from petstar.operators.ranking import global_rank, group_total
+from petstar.operators.star import join_dimensions
 from petstar.schema import UNKNOWN
+from petstar.session import checkpoint_dir
 
 MONEY = "decimal(18,2)"
 
@@ -386,27 +389,46 @@ def mart_quality(sales: DataFrame) -> DataFrame:
     return finish_quality(product_partials(sales))
 
 
+# The partial aggregate that holds each mart's groups.
+MART_PARTIALS = {
+    "mart_products": "products",
+    "mart_customers": "customers",
+    "mart_time": "time",
+    "mart_stores": "stores",
+    "mart_suppliers": "suppliers",
+    "mart_quality": "products",
+}
+
+# The dimensions whose attributes each partial aggregate reads.
+PARTIAL_DIMENSIONS = {
+    "products": ["dim_product"],
+    "customers": ["dim_customer"],
+    "time": [],
+    "stores": ["dim_store"],
+    "suppliers": ["dim_supplier", "dim_product"],
+}
+
+
+def _from_stored(partials: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All six marts; ranks read their input several times, so the partials are computed once and stored."""
+    checkpoint_dir(partials["time"].sparkSession)
+    return finish_all({kind: partial.checkpoint() for kind, partial in partials.items()})
+
+
 def build_marts(sales: DataFrame) -> dict[str, DataFrame]:
     """All six marts from joined sales rows; the product aggregate is shared by two marts."""
-    return finish_all(all_partials(sales))
+    return _from_stored(all_partials(sales))
+
 
+def marts_from_star(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """All six marts from star tables, each joining only the dimensions that it reads."""
+    return _from_stored({kind: PARTIALS[kind](join_dimensions(star, dims)) for kind, dims in PARTIAL_DIMENSIONS.items()})
 
-def mart_row_counts(partials: dict[str, DataFrame], order: Sequence[str] | None = None) -> DataFrame:
+
+def mart_row_counts(partials: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per mart, counted on the partial aggregates (a mart has one row per partial group)."""
-    names = {
-        "mart_products": "products",
-        "mart_customers": "customers",
-        "mart_time": "time",
-        "mart_stores": "stores",
-        "mart_suppliers": "suppliers",
-        "mart_quality": "products",
-    }
-    order = order or list(names)
     frames = [
-        partials[names[m]].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(m).alias("mart"), "row_count")
-        for m in order
+        partials[kind].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(mart).alias("mart"), "row_count")
+        for mart, kind in MART_PARTIALS.items()
     ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.union, frames).coalesce(1)

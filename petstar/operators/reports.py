@@ -1,4 +1,4 @@
-"""The fourteen reports over the marts.
+"""Reports over the marts.
 
 Ranks are stored in the marts and never shared, so a top-k report is a
 filter on the rank (pushed into the mart scan) plus a sort of at most k rows.
@@ -7,13 +7,11 @@ Repeated group totals are collapsed by taking their maximum, never summed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petstar.schema import MART_NAMES
-
 
 def top_by_rank(mart: DataFrame, rank: str, k: int) -> DataFrame:
     """Rows with ``rank`` 1..k, in rank order."""
@@ -77,15 +75,3 @@ def report_worst_rated(mart_quality: DataFrame) -> DataFrame:
 
 def report_most_reviewed(mart_quality: DataFrame) -> DataFrame:
     return top_by_rank(mart_quality, "review_count_rank", 10)
-
-
-def report_row_counts(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows of each mart, in the fixed mart order (one small count job per mart, combined by union)."""
-    frames = [
-        marts[m].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(m).alias("mart"), "row_count")
-        for m in MART_NAMES
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.union(f)
-    return out.coalesce(1)

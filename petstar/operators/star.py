@@ -8,6 +8,8 @@ needed to load the fact.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,39 +130,46 @@ SALES_COLUMNS = (
 )
 
 
-def star_join(
-    fact: DataFrame,
-    product: DataFrame,
-    customer: DataFrame,
-    store: DataFrame,
-    supplier: DataFrame,
-) -> DataFrame:
+# For each dimension that marts read: its key, and its attributes under their names in the joined sales rows.
+JOINED_ATTRIBUTES = {
+    "dim_product": (
+        "product_key",
+        {
+            "name": "product_name",
+            "category": "product_category",
+            "price": "product_price",
+            "rating": "product_rating",
+            "reviews": "product_reviews",
+        },
+    ),
+    "dim_customer": ("customer_key", {"email": "customer_email", "country": "customer_country"}),
+    "dim_store": ("store_key", {"name": "store_name", "city": "store_city", "country": "store_country"}),
+    "dim_supplier": ("supplier_key", {"name": "supplier_name", "country": "supplier_country"}),
+}
+
+
+def join_dimensions(star: Mapping[str, DataFrame], names: Iterable[str]) -> DataFrame:
+    """Each row of the star's fact with the attributes of its snapshot in each named dimension.
+
+    The dimensions are as large as the fact, so no side is forced to broadcast:
+    the joins shuffle on the hash keys (uniformly spread) and adaptive execution
+    splits any skewed key and turns a small side into a broadcast at run time.
+    """
+    names = list(names)
+    keys = [JOINED_ATTRIBUTES[name][0] for name in names]
+    joined = star["fact_sales"].select("sale_key", "sale_date", "quantity", "total_price", *keys)
+    for name, key in zip(names, keys):
+        attributes = [F.col(c).alias(alias) for c, alias in JOINED_ATTRIBUTES[name][1].items()]
+        joined = joined.join(star[name].select(key, *attributes), key)
+    return joined.drop(*keys)
+
+
+def star_join(star: Mapping[str, DataFrame]) -> DataFrame:
     """Inner-join each fact row to its product, customer, store and supplier snapshot.
 
-    Seller and date are not joined, so undated sales stay. The dimensions are
-    as large as the fact, so no side is forced to broadcast: the joins shuffle
-    on the hash keys (uniformly spread) and adaptive execution splits any skewed
-    key and turns a small side into a broadcast at run time.
+    Seller and date are not joined, so undated sales stay.
     """
-    f = fact.select("sale_key", "sale_date", "quantity", "total_price", "product_key", "customer_key", "store_key", "supplier_key")
-    p = product.select(
-        "product_key",
-        F.col("name").alias("product_name"),
-        F.col("category").alias("product_category"),
-        F.col("price").alias("product_price"),
-        F.col("rating").alias("product_rating"),
-        F.col("reviews").alias("product_reviews"),
-    )
-    c = customer.select("customer_key", F.col("email").alias("customer_email"), F.col("country").alias("customer_country"))
-    s = store.select(
-        "store_key",
-        F.col("name").alias("store_name"),
-        F.col("city").alias("store_city"),
-        F.col("country").alias("store_country"),
-    )
-    v = supplier.select("supplier_key", F.col("name").alias("supplier_name"), F.col("country").alias("supplier_country"))
-    joined = f.join(p, "product_key").join(c, "customer_key").join(s, "store_key").join(v, "supplier_key")
-    return joined.select(*SALES_COLUMNS)
+    return join_dimensions(star, JOINED_ATTRIBUTES).select(*SALES_COLUMNS)
 
 
 def sales_from_typed(typed: DataFrame) -> DataFrame:

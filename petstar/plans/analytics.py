@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from petstar.operators import analytics, cleaning, forecast, identity, profiles, segments, sketches, star
 from petstar.plans.marts import mart_quality
 from petstar.plans.star import typed_sales
+from petstar.session import run_dir
 from petstar.sources.tables import sale_rows
 
 
@@ -70,8 +72,13 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.product_price_history(typed_sales(spark, data_dir))
 
 
-def store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.store_daily_sales(typed_sales(spark, data_dir))
+def store_daily_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store daily sales per store email, partitioned by sale month, in the new folder ``target``; return the table."""
+    target = target or run_dir(spark, "store_daily_sales")
+    daily = analytics.store_daily_sales(typed_sales(spark, data_dir))
+    by_day = daily.repartitionByRange("sale_date", "store_email").withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
+    by_day.write.partitionBy("sale_month").parquet(target)
+    return spark.read.parquet(target).select(*daily.columns)
 
 
 def latest_product_stock(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petstar.operators import checks, star
+from petstar.operators import checks, marts, star
 from petstar.plans.marts import all_marts
 from petstar.plans.star import typed_sales
 
@@ -32,7 +32,9 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = typed_sales(spark, data_dir)
-    return checks.reconcile_totals(typed, star.fact_sales(typed), all_marts(spark, data_dir))
+    partials = marts.all_partials(star.sales_from_typed(typed))
+    groups = {mart: partials[kind] for mart, kind in marts.MART_PARTIALS.items()}
+    return checks.reconcile_totals(typed, star.fact_sales(typed), groups)
 
 
 def profile_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

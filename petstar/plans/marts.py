@@ -47,10 +47,8 @@ def all_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def marts_from_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
-    """The six marts from a stored star, from the fact joined to its four entity dimensions."""
-    t = read_star(spark, star_dir)
-    joined = star.star_join(t["fact_sales"], t["dim_product"], t["dim_customer"], t["dim_store"], t["dim_supplier"])
-    return marts.build_marts(joined)
+    """The six marts from a stored star."""
+    return marts.marts_from_star(read_star(spark, star_dir))
 
 
 def write_marts(spark: SparkSession, built: dict[str, DataFrame], target: str, database: str | None = None, register: bool = True) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from petstar.plans.marts import all_marts
-from petstar.session import warehouse_dir
-from petstar.sinks.json_lines import BATCH_SIZE, DirectoryStore, json_rows as encode_rows, publish_json
+from petstar.session import run_dir
+from petstar.sinks.json_lines import BATCH_SIZE, json_rows as encode_rows, publish_json, write_json_batches
 
 
 def json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +15,8 @@ def json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_marts_json(spark: SparkSession, data_dir: str, store=None, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Send all six marts to ``store`` (default: a folder store under the warehouse) and count rows sent."""
-    store = store or DirectoryStore(f"{warehouse_dir(spark)}/json_store")
-    return publish_json(all_marts(spark, data_dir), store, batch_size)
+    """Send all six marts to ``store`` and count rows sent; without one, each run writes files to its own new folder."""
+    built = all_marts(spark, data_dir)
+    if store is None:
+        return write_json_batches(built, run_dir(spark, "json_store"), batch_size)
+    return publish_json(built, store, batch_size)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from petstar.operators import cleaning, quality
-from petstar.session import warehouse_dir
+from petstar.session import run_dir
 from petstar.sources.tables import file_manifest, sale_rows
 
 
@@ -29,19 +29,13 @@ def late_row_impact(spark: SparkSession, data_dir: str, grace_days: int = 3) ->
     return quality.late_row_impact(cleaning.typed_sales(sale_rows(spark, data_dir), keep=["landed_at"]), grace_days)
 
 
-def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined rows with their reasons (the clean rows are the other half of the split)."""
-    return quality.split_quarantine(sale_rows(spark, data_dir))[1]
-
-
-def write_quarantine_split(spark: SparkSession, data_dir: str, target: str | None = None) -> dict[str, str]:
-    """Write clean typed rows and quarantined rows to two tables; returns their locations."""
-    target = target or f"{warehouse_dir(spark)}/quarantine_split"
+def quarantine_bad_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store clean typed rows and quarantined rows as two tables in the new folder ``target``; return the latter."""
+    target = target or run_dir(spark, "quarantine")
     clean, bad = quality.split_quarantine(sale_rows(spark, data_dir))
-    paths = {"typed_clean": f"{target}/typed_clean", "quarantine": f"{target}/quarantine"}
-    clean.write.mode("overwrite").parquet(paths["typed_clean"])
-    bad.write.mode("overwrite").parquet(paths["quarantine"])
-    return paths
+    clean.write.parquet(f"{target}/typed_clean")
+    bad.write.parquet(f"{target}/quarantine")
+    return spark.read.schema(bad.schema).parquet(f"{target}/quarantine")
 
 
 def reconcile_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from petstar.operators import reports
+from petstar.operators.marts import all_partials, mart_row_counts
 from petstar.plans import marts
 
 
 def report_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_row_counts(marts.all_marts(spark, data_dir))
+    """Rows per mart, without ranking or storing the marts."""
+    return mart_row_counts(all_partials(marts.sales(spark, data_dir)))
 
 
 def report_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

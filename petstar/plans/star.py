@@ -52,7 +52,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows joined to their product, customer, store and supplier snapshots."""
     t = star.star_tables(typed_sales(spark, data_dir))
-    return star.star_join(t["fact_sales"], t["dim_product"], t["dim_customer"], t["dim_store"], t["dim_supplier"])
+    return star.star_join(t)
 
 
 def write_star(typed: DataFrame, target: str) -> DataFrame:

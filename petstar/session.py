@@ -21,8 +21,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Lineage is cut on the shared folder the cluster names in
     ``spark.checkpoint.dir``. Only when the session names none is a
-    ``_checkpoints`` folder under the warehouse root used, which is shared
-    storage too; never a machine-local temporary folder.
+    ``_checkpoints`` folder under the warehouse root used. On a cluster whose
+    warehouse is a machine's own disk, that raises ValueError.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -31,6 +31,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = f"{warehouse_dir(spark)}/_checkpoints"
+        if configured.startswith("file:") and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

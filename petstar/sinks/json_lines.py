@@ -4,7 +4,8 @@ Encoding is one ``to_json`` over a struct of the row, so it runs in the JVM:
 every key is written (NULL as null), decimals become strings with all their
 scale digits, dates ISO strings, and non-finite doubles null.
 
-Delivery runs on the executors: each task cuts its lines into batches of at
+Files go through Spark's own writer. Delivery to any other store runs on the
+executors: each task cuts its lines into batches of at
 most ``batch_size`` and hands each batch to a store. Batches are named by
 (partition, batch number), so a store that writes a batch under its name
 makes a retried task overwrite, not duplicate, what it sent before.
@@ -12,9 +13,8 @@ makes a retried task overwrite, not duplicate, what it sent before.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator, Mapping
-from urllib.parse import urlparse
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -51,46 +51,19 @@ def json_rows(marts: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-class DirectoryStore:
-    """A JSON-lines store on a shared file system: one file per delivered batch.
+def write_json_batches(tables: Mapping[str, DataFrame], target: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Write each table's rows to ``target``/<table> in files of at most ``batch_size`` JSON lines.
 
-    ``reset`` empties a table's folder (it only removes batch files it wrote,
-    named ``batch-*.jsonl``); ``send`` writes one batch atomically by writing
-    a temporary file and renaming it.
+    ``target`` must be a new folder, in any file system that Spark writes to.
+    Spark commits each task's files once, so retries leave no duplicates.
+    Returns the stored lines per table: (mart_name, rows_sent).
     """
-
-    def __init__(self, root: str):
-        # Spark reports its folders as ``file:`` URIs; Python I/O needs the plain path.
-        parsed = urlparse(root)
-        self.root = parsed.path if parsed.scheme == "file" else root
-
-    def folder(self, table: str) -> str:
-        return os.path.join(self.root, table)
-
-    def reset(self, table: str) -> None:
-        folder = self.folder(table)
-        os.makedirs(folder, exist_ok=True)
-        for name in os.listdir(folder):
-            if name.startswith("batch-") and name.endswith(".jsonl"):
-                os.remove(os.path.join(folder, name))
-
-    def send(self, table: str, batch_id: str, payload: str) -> None:
-        folder = self.folder(table)
-        os.makedirs(folder, exist_ok=True)
-        final = os.path.join(folder, f"batch-{batch_id}.jsonl")
-        tmp = final + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(payload)
-        os.replace(tmp, final)
-
-    def read_lines(self, table: str) -> list[str]:
-        folder = self.folder(table)
-        lines: list[str] = []
-        for name in sorted(os.listdir(folder)):
-            if name.startswith("batch-") and name.endswith(".jsonl"):
-                with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                    lines.extend(fh.read().splitlines())
-        return lines
+    counts = []
+    for name, df in tables.items():
+        df.select(json_lines(df).alias("value")).write.option("maxRecordsPerFile", batch_size).text(f"{target}/{name}")
+        stored = df.sparkSession.read.text(f"{target}/{name}").agg(F.count(F.lit(1)).alias("rows_sent"))
+        counts.append(stored.select(F.lit(name).alias("mart_name"), "rows_sent"))
+    return reduce(DataFrame.union, counts)
 
 
 SENT_SCHEMA = StructType([StructField("partition", LongType()), StructField("rows_sent", LongType())])
@@ -130,8 +103,9 @@ def publish_json(tables: Mapping[str, DataFrame], store, batch_size: int = BATCH
     """Send every row of every table as JSON lines in batches; one (mart_name, rows_sent) row per table.
 
     Each table's target is reset once, on the driver, before its first batch.
-    Delivery is at least once: a store that writes batches under their names
-    (as :class:`DirectoryStore` does) turns retries into overwrites.
+    ``store`` has ``reset(table)`` and ``send(table, batch_id, lines)``. Delivery
+    is at least once: a store that keeps batches under their ids turns retries
+    into overwrites.
     """
     spark = next(iter(tables.values())).sparkSession
     results = []

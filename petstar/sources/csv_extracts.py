@@ -13,6 +13,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,8 +28,8 @@ FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 RAW_SCHEMA = StructType([StructField(n, StringType()) for n in (*EXTRACT_FIELDS, "source_file", "source_row")])
 
-# Bytes of file text per Arrow batch sent to the parser, unless the session sets its own bound.
-PARSE_BATCH_BYTES = str(64 * 1024 * 1024)
+# Records that the parser returns at a time.
+PART_RECORDS = 10_000
 
 
 def header_line(body: Column) -> Column:
@@ -76,38 +77,34 @@ def parse_body(body: str) -> tuple[list[str], Iterator[list[str]]]:
     return header, (r for r in reader if r)
 
 
-def file_records(file_name: str, body: str) -> dict[str, list]:
-    """Columns of the raw rows of one accepted file, bound by header name."""
+def file_records(file_name: str, body: str) -> Iterator[dict[str, list]]:
+    """Columns of the raw rows of one accepted file, bound by header name, in parts of bounded length."""
     header, records = parse_body(body)
     position: dict[str, int] = {}
     for i, name in enumerate(header):
         position.setdefault(name, i)
-    index = [position.get(n) for n in EXTRACT_FIELDS]
-    cols: dict[str, list] = {n: [] for n in RAW_SCHEMA.names}
-    for rec in records:
-        width = len(rec)
-        for n, i in zip(EXTRACT_FIELDS, index):
-            v = rec[i] if i is not None and i < width else None
-            cols[n].append(v if v != "" else None)
-        cols["source_file"].append(file_name)
-    cols["source_row"] = list(cols["id"])
-    return cols
+    while part := list(islice(records, PART_RECORDS)):
+        cols: dict[str, list] = {}
+        for name in EXTRACT_FIELDS:
+            i = position.get(name, len(header))
+            cols[name] = [record[i] or None if i < min(len(record), len(header)) else None for record in part]
+        yield cols | {"source_file": [file_name] * len(part), "source_row": cols["id"]}
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(n, pa.string()) for n in RAW_SCHEMA.names])
     for batch in batches:
-        names = batch.column("file_name").to_pylist()
-        bodies = batch.column("body").to_pylist()
-        for name, body in zip(names, bodies):
-            yield pa.RecordBatch.from_pydict(file_records(name, body), schema=schema)
+        for name, body in zip(batch.column("file_name"), batch.column("body")):
+            for part in file_records(name.as_py(), body.as_py()):
+                yield pa.RecordBatch.from_pydict(part, schema=schema)
 
 
 def land_records(files: DataFrame) -> DataFrame:
-    """Raw rows (50 text fields verbatim, ``source_file``, ``source_row``) of files whose header is complete."""
-    spark = files.sparkSession
-    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) in (None, str(2**31 - 1)):
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", PARSE_BATCH_BYTES)
+    """Raw rows (50 text fields verbatim, ``source_file``, ``source_row``) of files whose header is complete.
+
+    Spark hands files to the parser in batches of
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB unless set).
+    """
     names = split_csv_record(header_line(F.col("body")))
     accepted = files.where(F.size(F.array_except(F.array(*[F.lit(n) for n in EXTRACT_FIELDS]), names)) == 0)
     return accepted.select("file_name", "body").mapInArrow(_parse_batches, RAW_SCHEMA)

@@ -6,12 +6,15 @@ import datetime as dt
 import json
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from petstar.plans import etl, jdbc, marts, publish
-from petstar.schema import MART_NAMES
-from petstar.sinks.json_lines import DirectoryStore, json_lines, publish_json
+from petstar.plans import etl, jdbc, marts, quality
+from petstar.schema import EXTRACT_FIELDS, MART_NAMES
+from petstar.sinks.json_lines import json_lines, publish_json, write_json_batches
+from petstar.sources import csv_extracts
+from petstar.sources.tables import sale_rows
 
 
 def _back(value, dtype: str):
@@ -50,19 +53,56 @@ def test_json_encodes_nulls_decimals_and_non_finite_doubles(spark):
     assert got[1] == '{"a":"x","b":null,"c":2.5,"d":null,"e":null}'
 
 
-def test_publish_sends_every_row_in_batches_and_reruns_replace(spark, sf_mid):
+def test_files_of_json_lines_hold_every_row_in_bounded_batches(spark, sf_mid):
     root = tempfile.mkdtemp(prefix="store-")
-    store = DirectoryStore(root)
     built = marts.all_marts(spark, sf_mid)
+    tables = built | {"empty": built["mart_time"].where(F.lit(False))}
+    sent = {r[0]: r[1] for r in write_json_batches(tables, root, batch_size=100).collect()}
+    assert sent == {name: df.count() for name, df in tables.items()}
+    for name, df in tables.items():
+        stored = spark.read.text(f"{root}/{name}").select("value", F.col("_metadata.file_path").alias("file"))
+        assert all(r["count"] <= 100 for r in stored.groupBy("file").count().collect())
+        assert sorted(r["value"] for r in stored.collect()) == sorted(r[0] for r in df.select(json_lines(df)).collect())
+
+
+def test_other_stores_get_every_row_in_batches_and_are_emptied_first(spark, sf_small):
+    root = Path(tempfile.mkdtemp(prefix="store-"))
+
+    class Store:
+        def reset(self, table):
+            (root / f"{table}.log").write_text("")
+
+        def send(self, table, batch_id, lines):
+            assert lines.endswith("\n") and lines.count("\n") <= 100
+            with open(root / f"{table}.log", "a", encoding="utf-8") as log:
+                log.write(lines)
+
+    mart = marts.mart_products(spark, sf_small).coalesce(1)
+    tables = {"products": mart, "empty": mart.where(F.lit(False))}
     for _ in range(2):
-        sent = {r[0]: r[1] for r in publish_json(built, store, batch_size=100).collect()}
-    for name in MART_NAMES:
-        count = built[name].count()
-        assert sent[name] == count
-        assert len(store.read_lines(name)) == count
-    empty = {"empty": built["mart_time"].where(F.lit(False))}
-    assert publish_json(empty, store).collect()[0]["rows_sent"] == 0
-    assert store.read_lines("empty") == []
+        sent = {r[0]: r[1] for r in publish_json(tables, Store(), batch_size=100).collect()}
+    assert sent == {"products": mart.count(), "empty": 0}
+    lines = (root / "products.log").read_text(encoding="utf-8").splitlines()
+    assert sorted(lines) == sorted(r[0] for r in mart.select(json_lines(mart)).collect())
+    assert (root / "empty.log").read_text() == ""
+
+
+def test_quarantine_and_clean_rows_are_stored_apart(spark, odd):
+    target = f"{tempfile.mkdtemp(prefix='quarantine-')}/split"
+    bad = quality.quarantine_bad_rows(spark, odd, target).count()
+    clean = spark.read.parquet(f"{target}/typed_clean").count()
+    assert bad > 0 and bad + clean == sale_rows(spark, odd).count()
+
+
+def test_long_fields_land_and_the_session_stays_as_it_was(spark):
+    names = [*EXTRACT_FIELDS]
+    long = "x" * 1_000_000
+    body = ",".join(["", *names]) + "\n" + ",".join(["", *(["7"] * (len(names) - 1)), long]) + "\n\n,8\n"
+    files = spark.createDataFrame([("made-up.csv", body), ("short.csv", "id\n1\n")], "file_name string, body string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    rows = {r["source_row"]: r[names[-1]] for r in csv_extracts.land_records(files).collect()}
+    assert rows == {"7": long, "8": None}
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
 
 
 def test_full_run_is_repeatable_and_published_last(spark, sf_mid):
