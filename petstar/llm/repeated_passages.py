@@ -143,11 +143,13 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         .mapInArrow(_window_batches, "prefix long, window long, doc_id long, start int"),
         "live-windows",
     )
-    nodes = (
+    # Stored, so that the join below reads plain shuffles, of which Spark splits the crowded partitions.
+    nodes = stored(
         windows.groupBy("prefix", "window")
         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
         .where("low < high")
-        .drop("high")
+        .drop("high"),
+        "repeated-nodes",
     )
     return stored(
         windows.join(nodes, ["prefix", "window"])
