@@ -8,7 +8,8 @@ aggregations with map-side combine, so a huge hub is one partial row per task.
 A label is itself a member of the component, so each round also replaces a
 member's label by its label's label (pointer jumping): a label travels twice
 as far per round, and a long chain settles in about log2(length) rounds
-instead of one round per link. Labels are checkpointed every round to keep
+instead of one round per link. Members that share a label look it up in parts,
+so that a component with a large share of all members is no single task. Labels are checkpointed every round to keep
 the lineage short, and the loop ends when no label changes.
 """
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from petstar.session import checkpoint_dir
 
+LABEL_PARTS = 64
+
 
 def member_components(members: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(member, label): label is the smallest member in its component.
@@ -36,14 +39,17 @@ def member_components(members: DataFrame, edges: DataFrame, max_rounds: int | No
         hubs = links.join(labels, "member").groupBy("hub").agg(F.min("label").alias("hub_label"))
         reached = links.join(hubs, "hub").groupBy("member").agg(F.min("hub_label").alias("reached"))
         stepped = labels.join(reached, "member", "left").select(
-            "member", F.least("label", F.coalesce("reached", "label")).alias("label"), F.col("label").alias("old")
+            "member",
+            F.least("label", F.coalesce("reached", "label")).alias("label"),
+            F.col("label").alias("old"),
+            F.pmod(F.xxhash64("member"), F.lit(LABEL_PARTS)).alias("part"),
         )
-        # The current label of each label in use (one row per distinct label).
-        jumps = stepped.select("label").distinct().join(
+        # The current label of each label in use, once for every part of its members.
+        jumps = stepped.select("label", "part").distinct().join(
             labels.select(F.col("member").alias("label"), F.col("label").alias("jump")), "label"
         )
         updated = (
-            stepped.join(jumps, "label", "left")
+            stepped.join(jumps, ["label", "part"], "left")
             .select("member", F.least("label", F.coalesce("jump", "label")).alias("label"), "old")
             .checkpoint(eager=True)
         )
