@@ -36,8 +36,8 @@ def etl_root(spark: SparkSession) -> str:
 
 
 def land(spark: SparkSession, files: DataFrame, target: str) -> DataFrame:
-    """Write the raw rows of accepted files to ``target`` (replacing it) and return the stored table."""
-    csv_extracts.land_records(files).write.mode("overwrite").parquet(target)
+    """Write the raw rows of accepted files to the new folder ``target`` and return the stored table."""
+    csv_extracts.land_records(files).write.parquet(target)
     return spark.read.parquet(target)
 
 

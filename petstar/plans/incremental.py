@@ -1,10 +1,10 @@
 """Incremental loading: new files into the star exactly once, and marts refreshed from stored partials.
 
-A load is a batch of not-yet-loaded files. Its id is derived from the set of
-files it holds, so a run that stops part-way and starts again recomputes the
-same batch and overwrites whatever it had written. Every table keeps one
-folder per batch (``<table>/batch=<id>``); the batch becomes visible only when
-its load-log entry is written, last. Readers see committed batches only.
+A load is a batch of not-yet-loaded files. Every table keeps one folder per
+batch (``<table>/batch=<id>``); the batch becomes visible only when its load-log
+entry is written, last and as one file. Readers see committed batches only, so
+what a stopped run has written is never read; the next run loads its files again
+as a new batch.
 
 Mart refresh keeps the additive partial aggregates of every mart; a new
 batch's partials are added to them and the marts are finished from the merged
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from petstar.operators import cleaning, marts, star
 from petstar.functions.keys import hash_key
 from petstar.schema import DIM_PRODUCT, MART_NAMES, STAR_TABLES
-from petstar.session import is_missing, warehouse_dir
+from petstar.session import is_missing, run_dir, warehouse_dir
 from petstar.sources.tables import sale_rows
 
 LOG = "load_log"
@@ -85,16 +85,6 @@ def pending_files(raw: DataFrame, root: str, until=None) -> DataFrame:
     return files.join(load_log(raw.sparkSession, root).select("source_file"), "source_file", "left_anti")
 
 
-def batch_id(files: DataFrame) -> str | None:
-    """A name for a set of files: equal sets give equal names (one aggregate row reaches the driver)."""
-    row = files.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("source_file").cast("decimal(30,0)")).alias("h")
-    ).collect()[0]
-    if not row["n"]:
-        return None
-    return f"b{row['n']:08d}-{abs(int(row['h'])) % 10**18:018d}"
-
-
 def load_new_files(spark: SparkSession, raw: DataFrame, root: str, until=None, on_loaded=None) -> str | None:
     """Load every pending file as one batch; return its id, or None when nothing is pending.
 
@@ -103,10 +93,10 @@ def load_new_files(spark: SparkSession, raw: DataFrame, root: str, until=None, o
     """
     files = pending_files(raw, root, until).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bid = batch_id(files)
-        if bid is None:
+        if files.isEmpty():
             return None
         sequence = latest_batch(spark, root)[0] + 1
+        bid = f"b{sequence:08d}-{uuid.uuid4().hex[:12]}"
         rows = raw.join(files.select("source_file"), "source_file", "left_semi")
         typed = cleaning.typed_sales(rows).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -117,14 +107,16 @@ def load_new_files(spark: SparkSession, raw: DataFrame, root: str, until=None, o
                     stored = committed(spark, root, name)
                     if stored is not None:
                         new = new.join(stored.select(STAR_KEYS[name]), STAR_KEYS[name], "left_anti")
-                new.write.mode("overwrite").parquet(f"{root}/{name}/batch={bid}")
+                new.write.parquet(f"{root}/{name}/batch={bid}")
             if on_loaded is not None:
                 on_loaded(bid, typed)
         finally:
             typed.unpersist()
-        files.select("source_file", "landed_at", F.col("rows_loaded").cast("long"), F.lit(sequence).cast("long").alias("sequence")).write.mode(
-            "overwrite"
-        ).parquet(f"{root}/{LOG}/batch={bid}")
+        entry = files.select(
+            "source_file", "landed_at", F.col("rows_loaded").cast("long"), F.lit(sequence).cast("long").alias("sequence")
+        )
+        # One file appears at once: a stop leaves all of the batch's files logged, or none.
+        entry.coalesce(1).write.parquet(f"{root}/{LOG}/batch={bid}")
         return bid
     finally:
         files.unpersist()
@@ -165,12 +157,12 @@ def refresh_marts(spark: SparkSession, root: str, bid: str, typed: DataFrame) ->
     for kind, part in new_parts.items():
         if previous is not None:
             part = marts.merge_partials(kind, spark.read.parquet(_partials_path(root, previous, kind)), part)
-        part.write.mode("overwrite").parquet(_partials_path(root, bid, kind))
+        part.write.parquet(_partials_path(root, bid, kind))
         merged[kind] = spark.read.parquet(_partials_path(root, bid, kind))
     built = marts.finish_all(merged)
     mart_dir = f"{root}/marts/batch={bid}"
     for name in MART_NAMES:
-        built[name].write.mode("overwrite").parquet(f"{mart_dir}/{name}")
+        built[name].write.parquet(f"{mart_dir}/{name}")
 
 
 def current_marts(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
@@ -206,21 +198,26 @@ def product_snapshots(typed: DataFrame) -> DataFrame:
     return keyed.select(hash_key(*names).alias("product_key"), *names, "first_landed_at")
 
 
-def merge_snapshots(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Insert the incoming snapshots whose key is not stored; stored rows are never changed."""
-    new = incoming.join(stored.select("product_key"), "product_key", "left_anti")
-    return stored.unionByName(new)
+def merge_snapshots(incoming: DataFrame, target: str) -> DataFrame:
+    """Append the snapshots whose key the table at ``target`` lacks, and return the table; stored rows never change."""
+    spark = incoming.sparkSession
+    if _exists(spark, target):
+        stored = spark.read.schema(incoming.schema).parquet(target)
+        incoming = incoming.join(stored.select("product_key"), "product_key", "left_anti")
+    incoming.write.mode("append").parquet(target)
+    return spark.read.schema(incoming.schema).parquet(target)
 
 
-def merge_product_snapshots(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
-    """Stored dimension from rows landed before ``cutoff``, merged with the snapshots of later rows.
+def merge_product_snapshots(spark: SparkSession, data_dir: str, cutoff=None, target: str | None = None) -> DataFrame:
+    """Store the snapshots of rows landed before ``cutoff``, merge those of later rows, and return the table.
 
-    Without a cutoff the midpoint of the landing times is used.
+    Without a cutoff the midpoint of the landing times is used. The table is
+    stored at ``target``, by default a new folder in the warehouse.
     """
+    target = target or run_dir(spark, "product_snapshots")
     typed = cleaning.typed_sales(sale_rows(spark, data_dir), keep=["landed_at"])
     if cutoff is None:
         span = typed.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).collect()[0]
         cutoff = span["lo"] + (span["hi"] - span["lo"]) / 2
-    stored = product_snapshots(typed.where(F.col("landed_at") < F.lit(cutoff)))
-    incoming = product_snapshots(typed.where(F.col("landed_at") >= F.lit(cutoff)))
-    return merge_snapshots(stored, incoming)
+    merge_snapshots(product_snapshots(typed.where(F.col("landed_at") < F.lit(cutoff))), target)
+    return merge_snapshots(product_snapshots(typed.where(F.col("landed_at") >= F.lit(cutoff))), target)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petstar.operators import marts, star
-from petstar.plans.star import build_star_schema, read_star, star_location, typed_sales
+from petstar.plans.star import build_star_schema, read_star, typed_sales
 from petstar.schema import MART_NAMES, MART_SORT_KEYS
-from petstar.session import warehouse_dir
+from petstar.session import run_dir
 from petstar.sinks.tables import write_sorted_table
 
 
@@ -52,7 +52,7 @@ def marts_from_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
 
 
 def write_marts(spark: SparkSession, built: dict[str, DataFrame], target: str, database: str | None = None, register: bool = True) -> DataFrame:
-    """Store each mart ordered by its sort key, replacing earlier contents; return rows per mart.
+    """Store each mart ordered by its sort key under ``target``, which must not hold them yet; return rows per mart.
 
     With ``register``, SQL reads the marts by name from then on.
     """
@@ -70,13 +70,12 @@ def write_marts(spark: SparkSession, built: dict[str, DataFrame], target: str, d
     return out
 
 
-def mart_location(spark: SparkSession) -> str:
-    return f"{warehouse_dir(spark)}/marts"
-
-
 def build_marts(spark: SparkSession, data_dir: str, star_dir: str | None = None, target: str | None = None) -> DataFrame:
-    """Build the star from ``data_dir`` unless ``star_dir`` names a stored one, then store the six marts."""
+    """Build the star from ``data_dir`` unless ``star_dir`` names a stored one, then store the six marts.
+
+    Both go to new folders in the warehouse unless ``target`` names one for the marts.
+    """
     if star_dir is None:
-        star_dir = star_location(spark)
+        star_dir = run_dir(spark, "star")
         build_star_schema(spark, data_dir, star_dir)
-    return write_marts(spark, marts_from_star(spark, star_dir), target or mart_location(spark))
+    return write_marts(spark, marts_from_star(spark, star_dir), target or run_dir(spark, "marts"))

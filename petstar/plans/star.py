@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from petstar.operators import cleaning, star
 from petstar.schema import STAR_TABLES
-from petstar.session import warehouse_dir
+from petstar.session import run_dir
 from petstar.sources.tables import sale_rows
 
 
@@ -56,7 +56,7 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_star(typed: DataFrame, target: str) -> DataFrame:
-    """Write the seven star tables under ``target`` (dimensions first), replacing earlier contents.
+    """Write the seven star tables under ``target`` (dimensions first), which must not hold them yet.
 
     The typed rows are persisted while the seven tables are computed from
     them, so the raw table is scanned and parsed once. Returns one row per
@@ -67,7 +67,7 @@ def write_star(typed: DataFrame, target: str) -> DataFrame:
     try:
         tables = star.star_tables(kept)
         for name in STAR_TABLES:
-            tables[name].write.mode("overwrite").parquet(f"{target}/{name}")
+            tables[name].write.parquet(f"{target}/{name}")
     finally:
         kept.unpersist()
     return star_row_counts(spark, target)
@@ -91,10 +91,6 @@ def read_star(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{target}/{name}") for name in STAR_TABLES}
 
 
-def star_location(spark: SparkSession) -> str:
-    return f"{warehouse_dir(spark)}/star"
-
-
 def build_star_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Type the raw rows and store the star under ``target`` (default: the warehouse's ``star`` folder)."""
-    return write_star(typed_sales(spark, data_dir), target or star_location(spark))
+    """Type the raw rows and store the star under ``target`` (default: a new folder in the warehouse)."""
+    return write_star(typed_sales(spark, data_dir), target or run_dir(spark, "star"))

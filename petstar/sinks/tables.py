@@ -33,7 +33,7 @@ def write_sorted_table(
     database: str | None = None,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Replace the Parquet data at ``path`` with ``df`` range-partitioned and sorted by ``keys``.
+    """Write ``df`` to the new folder ``path``, range-partitioned and sorted by ``keys``.
 
     Range partitioning keeps files ordered across one another, so min/max
     statistics let readers skip whole files on key filters. With ``table``,
@@ -41,7 +41,7 @@ def write_sorted_table(
     """
     order = [F.col(k).asc_nulls_first() for k in keys]
     laid = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = laid.write.mode("overwrite")
+    writer = laid.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

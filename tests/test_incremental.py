@@ -86,9 +86,10 @@ def test_a_stop_between_mart_refresh_and_commit_counts_nothing_twice(spark, odd)
 
 
 def test_merged_product_snapshots_equal_the_dimension_over_all_rows(spark, odd):
-    merged = incremental.merge_product_snapshots(spark, odd)
+    target = f"{tempfile.mkdtemp(prefix='snapshots-')}/table"
+    merged = incremental.merge_product_snapshots(spark, odd, target=target)
     typed = cleaning.typed_sales(sale_rows(spark, odd), keep=["landed_at"])
     expected = incremental.product_snapshots(typed)
     assert rows_spark(merged) == rows_spark(expected)
-    again = incremental.merge_snapshots(merged, incremental.product_snapshots(typed))
-    assert rows_spark(again) == rows_spark(merged)
+    again = incremental.merge_snapshots(expected, target)
+    assert rows_spark(again) == rows_spark(expected)
