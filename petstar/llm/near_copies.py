@@ -6,12 +6,20 @@ document's smallest labelled k-mers and keeps them in text order; documents
 that agree on such a pick are candidates. Unlike plain MinHash, this rewards a
 common order of the text, as edit similarity does. Candidates are verified by
 aligning their labelled k-mers near the diagonal.
+
+Texts with a common pick form a bucket. First, each is compared with one text
+of its bucket, the hub. That joins most copies, but not those that resemble
+other copies and not the hub. So all pairs of a bucket that are still in
+different groups are compared as well: first a few for each text, chosen by
+hash, then more, until every pair had its turn. As groups grow together,
+most pairs need no comparison any more. Of the others, word counts rule out
+those that cannot align.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +35,12 @@ SIMILARITY = 0.8
 SKETCHES = 16
 PICKS = 2
 HUB_ORDERS = 3
+#: Pairs that a text is compared in per bucket, about, before groups are joined anew; each round has so many times more.
+TURNS = 32
+#: Texts of a bucket that one row holds while pairs are looked for.
+BLOCK_TEXTS = 512
+PROFILE_BINS = 128
+_PAIRS_AT_ONCE = 1 << 16
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ODD = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -77,6 +91,25 @@ def order_sketches(text: np.ndarray, labels: np.ndarray, sketches: int, picks: i
     return text[heads], found
 
 
+def word_profiles(words: Words) -> np.ndarray:
+    """For each text, how many of its words fall in each of ``PROFILE_BINS`` classes, up to 255."""
+    texts = len(words.counts)
+    cells = np.repeat(np.arange(texts), words.counts) * PROFILE_BINS + (words.hashes % np.uint64(PROFILE_BINS)).astype(np.int64)
+    found = np.bincount(cells, minlength=texts * PROFILE_BINS)
+    return np.minimum(found, 255).astype(np.uint8).reshape(texts, PROFILE_BINS)
+
+
+def may_align(left: np.ndarray, right: np.ndarray, n: np.ndarray, m: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether pairs of texts with these profiles and numbers of words can have enough words in common.
+
+    Each word that only one text has changes one class by one, so the profiles
+    differ by no more than such words.
+    """
+    apart = np.abs(left.astype(np.int16) - right).sum(axis=1, dtype=np.int64)
+    longest = np.maximum(n, m)
+    return (np.minimum(n, m) >= similarity * longest) & ((n + m - apart) / 2 >= similarity * longest - 1e-6)
+
+
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
@@ -88,6 +121,8 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 which, found = order_sketches(text, labels, SKETCHES, PICKS)
                 keys[which] = found
             empty = words.counts == 0
+            profiles = pa.py_buffer(word_profiles(words))
+            profile_ends = pa.py_buffer(np.arange(texts + 1, dtype=np.int32) * PROFILE_BINS)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").slice(done, texts),
@@ -95,8 +130,10 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     pa.ListArray.from_arrays(
                         pa.array(np.arange(texts + 1, dtype=np.int32) * SKETCHES), pa.array(keys.view(np.int64).ravel())
                     ),
+                    pa.array(words.counts.astype(np.int64)),
+                    pa.Array.from_buffers(pa.binary(), texts, [None, profile_ends, profiles]),
                 ],
-                names=["doc_id", "content", "keys"],
+                names=["doc_id", "content", "keys", "words", "profile"],
             )
             done += texts
 
@@ -162,57 +199,162 @@ def _verified_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield batch.select(["member", "hub"]).filter(pa.array(near, type=pa.bool_()))
 
 
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (member, hub) whose ``texts`` (doc_id, text) are similar."""
+    return stored(
+        pairs.join(texts.withColumnRenamed("doc_id", "member"), "member")
+        .join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text")), "hub")
+        .select("member", "hub", "text", "hub_text")
+        .mapInArrow(_verified_batches, "member long, hub long"),
+        "near-links",
+    )
+
+
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.union(links.select(F.col("hub").alias("member"), "hub"))
+    return member_components(edges.select("member"), edges)
+
+
+def _due_pairs(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds pairs of two blocks' texts that are in different groups, may align and whose turn is in first..last.
+
+    A pair's turn is a hash of it, spread evenly over the number of texts in the bucket.
+    """
+
+    def columns(blocks: pa.Array) -> tuple[np.ndarray, ...]:
+        rows = blocks.flatten()
+        member, label, words = (rows.field(x).to_numpy() for x in ("member", "label", "words"))
+        profiles = np.frombuffer(b"".join(rows.field("profile").to_pylist()), dtype=np.uint8)
+        ends = np.concatenate([[0], np.cumsum(blocks.value_lengths().to_numpy())])
+        return member, label, words, profiles.reshape(-1, PROFILE_BINS), ends
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *left, left_ends = columns(batch.column("outside"))
+            *right, right_ends = columns(batch.column("block"))
+            for row, members in enumerate(batch.column("members").to_pylist()):
+                a, a_label, n, a_profile = (x[left_ends[row] : left_ends[row + 1]] for x in left)
+                b, b_label, m, b_profile = (x[right_ends[row] : right_ends[row + 1]] for x in right)
+                turn = mix(mix(a.view(np.uint64))[:, None] + mix(b.view(np.uint64))[None, :])
+                turn = (turn >> np.uint64(11)).astype(float) * (members / (1 << 53))
+                x, y = np.nonzero((a_label[:, None] != b_label[None, :]) & (turn >= first) & (turn < last))
+                for at in range(0, len(x), _PAIRS_AT_ONCE):
+                    i, j = x[at : at + _PAIRS_AT_ONCE], y[at : at + _PAIRS_AT_ONCE]
+                    near = may_align(a_profile[i], b_profile[j], n[i], m[j], SIMILARITY)
+                    one, other = a[i[near]], b[j[near]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.maximum(one, other)), pa.array(np.minimum(one, other))], names=["member", "hub"]
+                    )
+
+    return found
+
+
+def _open_blocks(buckets: DataFrame, hubs: DataFrame, texts: DataFrame, labels: DataFrame, more_than: int) -> DataFrame:
+    """(key, members, part, block, outside): texts of buckets in which some are not in the hub's group.
+
+    ``outside`` holds those texts of the block; ``more_than`` leaves out smaller buckets.
+    """
+    heads = (
+        hubs.where(F.col("members") > more_than)
+        .join(labels.select(F.col("member").alias("hub"), F.col("label").alias("hub_label")), "hub")
+        .select("key", "members", "hub_label")
+    )
+    placed = buckets.join(labels, "member").join(heads, "key")
+    parted = stored(placed.where("label <> hub_label").select("key").distinct(), "open-buckets")
+    parts = F.ceil(F.col("members") / BLOCK_TEXTS).cast("int")
+    entry = F.struct("member", "label", "words", "profile", (F.col("label") != F.col("hub_label")).alias("apart"))
+    return stored(
+        placed.join(parted, "key", "left_semi")
+        .join(texts.select("member", "words", "profile"), "member")
+        .groupBy("key", "members", F.pmod(F.xxhash64("member"), parts).cast("int").alias("part"))
+        .agg(F.collect_list(entry).alias("block"))
+        .withColumn("outside", F.filter("block", lambda text: text["apart"])),
+        "open-blocks",
+    )
+
+
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (member, label) after ``links`` joined some of their groups."""
+    ends = (labels.select(F.col("member").alias(end), F.col("label").alias(f"{end}_label")) for end in ("member", "hub"))
+    groups = links.join(next(ends), "member").join(next(ends), "hub")
+    groups = groups.select(F.col("member_label").alias("member"), F.col("hub_label").alias("hub")).distinct()
+    moved = stored(_components(groups).select(F.col("member").alias("label"), F.col("label").alias("joined")), "joined-groups")
+    return stored(labels.join(moved, "label", "left").select("member", F.coalesce("joined", "label").alias("label")), "group-labels")
+
+
+def _all_groups(links: DataFrame, buckets: DataFrame, hubs: DataFrame, texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(member, label) after comparing all pairs of each bucket that are not in one group yet."""
+    labels = texts.select("member").join(_components(links), "member", "left")
+    labels = stored(labels.select("member", F.coalesce("label", "member").alias("label")), "group-labels")
+    first, last = 0, TURNS
+    while True:
+        # A bucket of two is its hub and one other text, which have been compared.
+        blocks = _open_blocks(buckets, hubs, texts, labels, max(first, 2))
+        largest = blocks.agg(F.max("members")).first()[0]
+        if largest is None:
+            return labels
+        others = F.explode(F.sequence(F.lit(0), F.ceil(F.col("members") / BLOCK_TEXTS).cast("int") - 1)).alias("part")
+        pairs = stored(
+            blocks.where(F.size("outside") > 0)
+            .select("key", "members", "outside", others)
+            .join(blocks.select("key", "part", "block"), ["key", "part"])
+            .select("members", "outside", "block")
+            .mapInArrow(_due_pairs(first, last), "member long, hub long")
+            .distinct(),
+            "open-pairs",
+        )
+        ids = stored(pairs.select(F.explode(F.array("member", "hub")).alias("doc_id")).distinct(), "open-ids")
+        new = _verified(pairs, with_ids(candidates, ids))
+        if new.limit(1).count():
+            labels = _joined(labels, new)
+        if largest <= last:
+            return labels
+        first, last = last, last * TURNS
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, group_id, kept.
 
     Documents of which at least 0.8 aligns, over runs of five words, form a
     group with all that they reach through such links; group_id is its smallest
     doc_id and the document with it is kept. Texts with the same words are
-    compared once. Candidates meet in a star around one document of their
-    bucket, never as all pairs; the choice of that document differs between
-    sketches, so that one unlike centre does not part a group. Null, empty and
+    compared once. Every two documents that share a bucket are compared, unless
+    other links have joined them before. Null, empty and
     blank texts resemble nothing and stay. Rows that repeat a doc_id share its
     group; rows without one stay ungrouped, with a null group_id.
     """
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     sketched = stored(
-        known.mapInArrow(_sketch_batches, "doc_id long, content long, keys array<long>")
+        known.mapInArrow(_sketch_batches, "doc_id long, content long, keys array<long>, words long, profile binary")
         .withColumn("content", F.when(F.col("content").isNotNull(), F.struct("content", F.col("keys")[0].alias("key")))),
         "order-sketches",
     )
     texts = stored(
         sketched.where("content IS NOT NULL")
         .groupBy("content")
-        .agg(F.min("doc_id").alias("member"), F.first("keys").alias("keys")),
+        .agg(F.min("doc_id").alias("member"), *(F.first(x).alias(x) for x in ("keys", "words", "profile"))),
         "sketched-texts",
     )
     picks = texts.select("member", F.posexplode("keys").alias("sketch", "key"))
     turn = F.xxhash64("member", F.col("sketch") % HUB_ORDERS)
-    hubs = (
+    hubs = stored(
         picks.groupBy("sketch", "key")
         .agg(F.min(F.struct(turn.alias("turn"), "member"))["member"].alias("hub"), F.count(F.lit(1)).alias("members"))
         .where("members > 1")
-        .drop("members")
+        .select("key", "hub", "members"),
+        "bucket-hubs",
     )
+    buckets = stored(picks.select("key", "member").join(hubs.select("key", "hub"), "key"), "buckets")
     pairs = stored(
-        picks.join(hubs, ["sketch", "key"])
-        .where("member <> hub")
+        buckets.where("member <> hub")
         .select(F.least("member", "hub").alias("hub"), F.greatest("member", "hub").alias("member"))
         .distinct(),
         "candidate-pairs",
     )
     ids = stored(pairs.select(F.explode(F.array("member", "hub")).alias("doc_id")).distinct(), "candidate-ids")
     candidates = stored(with_ids(known, ids), "candidate-texts")
-    links = stored(
-        pairs.join(candidates.withColumnRenamed("doc_id", "member"), "member")
-        .join(candidates.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text")), "hub")
-        .select("member", "hub", "text", "hub_text")
-        .mapInArrow(_verified_batches, "member long, hub long"),
-        "near-links",
-    )
-    edges = links.union(links.select(F.col("hub").alias("member"), "hub"))
-    labels = member_components(edges.select("member"), edges)
-    groups = texts.join(labels, "member", "left").select("content", F.coalesce("label", "member").alias("group_id"))
+    labels = _all_groups(_verified(pairs, candidates), buckets.select("key", "member"), hubs, texts, candidates)
+    groups = texts.join(labels, "member").select("content", F.col("label").alias("group_id"))
     found = sketched.join(groups, "content", "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
     unnamed = docs.where("doc_id IS NULL").select("doc_id", F.lit(None).cast("long").alias("group_id"))
     return found.unionByName(unnamed).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id")))

@@ -8,7 +8,7 @@ from difflib import SequenceMatcher
 import numpy as np
 import pyarrow as pa
 
-from petstar.llm.near_copies import KMER_WORDS, aligned_share, labelled_kmers, near_duplicates
+from petstar.llm.near_copies import KMER_WORDS, aligned_share, labelled_kmers, may_align, near_duplicates, word_profiles
 from petstar.llm.words import hashed_words
 
 
@@ -43,6 +43,36 @@ def test_groups_of_edited_copies(spark):
     assert found == {i: first[group] for i, group in groups.items()}
 
 
+def test_copies_that_resemble_the_original_but_not_each_other(spark):
+    """Invented texts: each copy lacks, or has rewritten, another part of its original."""
+    draw = random.Random(5)
+    rows, first = [], {}
+    for group, copies in enumerate([6] * 60 + [20] * 60 + [200] * 3):
+        base = [f"g{group}w{i}" for i in range(300)]
+        start = len(rows)
+        for copy in range(copies + 1):
+            words = list(base)
+            size = 0 if not copy else 54 if copies == 200 else 50
+            at = draw.randrange(300 - size)
+            words[at : at + size] = [f"c{len(rows)}x{i}" for i in range(size)] if copies == 200 else []
+            first[len(rows)] = start
+            rows.append((len(rows), " ".join(words)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in found} == first
+
+
+def test_word_counts_rule_out_no_similar_pair():
+    draw = random.Random(8)
+    for _ in range(60):
+        left = [f"v{draw.randint(0, 40)}" for _ in range(draw.randint(5, 900))]
+        right = [w if draw.random() > 0.05 else "z" for w in left][draw.randint(0, 3) :]
+        (words,) = hashed_words(pa.array([" ".join(left), " ".join(right)]))
+        text, labels = labelled_kmers(words, KMER_WORDS)
+        share = aligned_share(labels[text == 0], labels[text == 1], tuple(words.counts), KMER_WORDS, 0.8)
+        profiles = word_profiles(words)
+        assert share < 0.8 or may_align(profiles[:1], profiles[1:], words.counts[:1], words.counts[1:], 0.8).all()
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " "), (4, "hi"), (5, "hi"), (5, "hi"), (None, "hi"), (6, "a b c"), (7, "x " * 40_000)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
