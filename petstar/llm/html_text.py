@@ -28,6 +28,7 @@ NOISE_NAMES = frozenset(
     "notification overlay pagination paywall popup promo promoted promotion recommended related replies respond search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+ARTICLE_TAGS = frozenset(("article", "main"))
 BLOCK_TAGS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr "
     "html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -53,20 +54,18 @@ _WORD = re.compile(r"[a-z]+")
 class Element:
     """A node of the page with the counts of all that lies below it."""
 
-    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "link_tags", "density", "total", "noise")
+    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "link_tags", "density", "total", "noise", "named")
 
     def __init__(self, tag: str, parent: Element | None) -> None:
         self.tag, self.parent = tag, parent
         self.content: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
-        self.noise = False
+        self.noise = self.named = False
 
 
-def _is_noise(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in NOISE_TAGS or tag == "header" and not inside_article:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+def _has_noise_name(attributes: str) -> bool:
+    if not attributes:
         return False
     names = " ".join(next(filter(None, found), "") for found in _NAMES.findall(attributes)).lower()
     return not NOISE_NAMES.isdisjoint(_WORD.findall(names))
@@ -104,12 +103,41 @@ def parse(page: str) -> Element:
         if tag not in VOID_TAGS:
             node = child
             inside = tag == "header" and any(x.tag in ("article", "main") for x in _ancestors(child))
-            child.noise = _is_noise(tag, attributes, inside)
+            child.noise = tag in NOISE_TAGS or tag == "header" and not inside
+            child.named = _has_noise_name(attributes)
     if at < len(page):
         node.content.append(html.unescape(page[at:]))
+    _judge_names(root)
     return root
 
 
+def _judge_names(root: Element) -> None:
+    """Mark elements with a noise name as noise, unless they hold what the page is about.
+
+    That is an article or main element without such a name, or most of the text
+    outside links: of the article around the element, or else of a page that has
+    no article. Themes also name wrappers of the whole article after a sidebar
+    or comments, and mark each reader comment as an article.
+    """
+    nodes = _ordered(root)
+    if not any(node.named for node in nodes):
+        return
+    plain, holds = {}, set()
+    for node in reversed(nodes):
+        own = sum(len(x.strip()) if isinstance(x, str) else plain[x] for x in node.content)
+        plain[node] = 0 if node.tag == "a" else own
+        if node in holds or node.tag in ARTICLE_TAGS and not node.named and own:
+            holds.add(node)
+            if node.parent is not None:
+                holds.add(node.parent)
+    around: dict[Element, Element | None] = {root: None if root in holds else root}
+    for node in nodes[1:]:
+        scope = around[node.parent]
+        around[node] = node if node.tag in ARTICLE_TAGS and node in holds else scope
+        if node.named and node.tag not in ARTICLE_TAGS and node not in holds:
+            node.noise = scope is None or 2 * plain[node] <= plain[scope]
+
+
 def _ancestors(node: Element) -> Iterator[Element]:
     while node.parent is not None:
         node = node.parent

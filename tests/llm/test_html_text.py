@@ -27,6 +27,22 @@ PAGES = {
     "plain text": ("just  text", "just text"),
     "nothing": ("", ""),
     "only furniture": ("<nav><a href=/>x</a></nav>", ""),
+    "wrapper named after a sidebar": (
+        f"<div class='content-sidebar-wrap'><main><article><p>{LONG}</p></article></main><div class=sidebar>More</div></div>",
+        LONG.strip(),
+    ),
+    "wrapper named after comments": (
+        f"<div class='post has-comments'><p>{LONG}</p><p>{LONG}</p><div class=comments><p>First!</p></div></div>",
+        f"{LONG.strip()}\n{LONG.strip()}",
+    ),
+    "named wrapper inside an article": (
+        f"<article><h1>H</h1><div class='text no-sidebar'><p>{LONG}</p></div><div class=share>Share</div></article>",
+        f"H\n{LONG.strip()}",
+    ),
+    "comments longer than the article": (
+        f"<article><p>{LONG}</p></article><div id=comments><article class=comment-body><p>{LONG * 3}</p></article></div>",
+        LONG.strip(),
+    ),
     "comment": ("<article><!-- a > b --><p>x</p><!-- open", "x"),
 }
 
