@@ -28,6 +28,8 @@ NOISE_NAMES = frozenset(
     "notification overlay pagination paywall popup promo promoted promotion recommended related replies respond search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that may stand in a head; any other, or text, ends it.
+HEAD_TAGS = frozenset("html head title base basefont bgsound link meta noframes noscript script style template".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 BLOCK_TAGS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr "
@@ -77,19 +79,24 @@ def parse(page: str) -> Element:
     at = 0
     for token in _TOKEN.finditer(page):
         if token.start() > at:
-            node.content.append(html.unescape(page[at : token.start()]))
+            text = html.unescape(page[at : token.start()])
+            node = _after_head(node) if text.strip() else node
+            node.content.append(text)
         at = token.end()
         closing, tag, attributes = token[2], token[3], token[4]
         if tag is None:
             continue
         tag = tag.lower()
         if closing:
+            node = _after_head(node) if tag in ("body", "html") else node
             target = node
             while target is not root and target.tag != tag:
                 # An end tag of text style never closes a block.
                 target = root if target.tag in BLOCK_TAGS and tag not in BLOCK_TAGS | NOISE_TAGS else target.parent
             node = target.parent if target is not root else node
             continue
+        if tag not in HEAD_TAGS:
+            node = _after_head(node)
         if tag in ("html", "body"):
             continue
         ends = SIBLINGS.get(tag) or ({"p"} if tag in BLOCK_TAGS else ())
@@ -106,11 +113,17 @@ def parse(page: str) -> Element:
             child.noise = tag in NOISE_TAGS or tag == "header" and not inside
             child.named = _has_noise_name(attributes)
     if at < len(page):
+        node = _after_head(node) if page[at:].strip() else node
         node.content.append(html.unescape(page[at:]))
     _judge_names(root)
     return root
 
 
+def _after_head(node: Element) -> Element:
+    """Where content of the body goes: an open head ends there, as its end tag may be left out."""
+    return node.parent if node.tag == "head" else node
+
+
 def _judge_names(root: Element) -> None:
     """Mark elements with a noise name as noise, unless they hold what the page is about.
 

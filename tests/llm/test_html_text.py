@@ -27,6 +27,11 @@ PAGES = {
     "plain text": ("just  text", "just text"),
     "nothing": ("", ""),
     "only furniture": ("<nav><a href=/>x</a></nav>", ""),
+    "head without an end tag": (
+        "<html><head><meta charset=utf-8><title>T</title><style>p{}</style><body><article><p>Text</p></article>", "Text"
+    ),
+    "neither end of head nor body tag": ("<head><title>T</title><link rel=x><p>One<p>Two", "One\nTwo"),
+    "text after an open head": ("<head><title>T</title>\n just text", "just text"),
     "wrapper named after a sidebar": (
         f"<div class='content-sidebar-wrap'><main><article><p>{LONG}</p></article></main><div class=sidebar>More</div></div>",
         LONG.strip(),
