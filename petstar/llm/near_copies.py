@@ -316,7 +316,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, group_id, kept.
 
     Documents of which at least 0.8 aligns, over runs of five words, form a
-    group with all that they reach through such links; group_id is its smallest
+    group with all that they reach through such links. Pairs that share at least
+    0.8 of all their runs (Jaccard) practically always meet. With edits scattered
+    over the text, few runs stay equal, so that such pairs may be missed although
+    they align. A group's group_id is its smallest
     doc_id and the document with it is kept. Texts with the same words are
     compared once. Every two documents that share a bucket are compared, unless
     other links have joined them before. Null, empty and
