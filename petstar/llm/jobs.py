@@ -12,7 +12,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.llm import exact_copies, html_text, near_copies, near_vectors, packing, pieces, quality, repeated_passages, token_files
+from petstar.llm import (
+    compression_rules,
+    exact_copies,
+    html_text,
+    near_copies,
+    near_vectors,
+    packing,
+    pieces,
+    quality,
+    repeated_passages,
+    token_alignment,
+    token_files,
+)
 from petstar.llm.scratch import stored
 from petstar.llm.tokens import token_lengths
 from petstar.session import checkpoint_dir
@@ -76,3 +88,15 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = pieces.encode_texts(read_table(spark, data_dir, "documents"), model)
     return pieces.decode_texts(encoded, model).select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def text_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, what the rules on words, repetition and compression find, and whether it is kept."""
+    return compression_rules.apply_rules(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how the tokens of a byte-level and of a SentencePiece vocabulary overlap."""
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.alignment_report(read_table(spark, data_dir, "documents"), *paths)
