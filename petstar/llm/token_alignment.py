@@ -5,10 +5,10 @@ which part of a text a token covers. These spans give most of the places where
 tokens end; inside a character that is split over several tokens, the tokens'
 own bytes do. Places where tokens of both end cut a text into groups.
 
-Tokens of either kind never reach across the place before a single space, after
-a single line end, or where letters stop. So a text is aligned word by word, and
-a task aligns a word that it meets again only once. If a piece does reach across
-such a place, whole texts are aligned.
+Tokens of either kind never reach across the place before a single space, so a
+text's alignment is that of its words in a row. A task aligns the words that are
+new to it in one go, as a text of their own, and remembers them. If a piece does
+reach across such a place, whole texts are aligned.
 """
 
 from __future__ import annotations
@@ -16,31 +16,35 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from array import array
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petstar.llm.scratch import stored
 
-#: A Python worker remembers at least this many of the last words, at most twice as many, and none over LONG_WORD.
-REMEMBERED_WORDS = 150_000
+#: Words that a Python worker remembers before it starts anew; never any over LONG_WORD.
+REMEMBERED_WORDS = 300_000
 LONG_WORD = 64
+#: New words that are aligned in one go.
+WORDS_AT_ONCE = 20_000
 #: Words of a text that are joined at a time.
 PART_WORDS = 50_000
+#: Pairs of ids, of some 25 bytes each, that are sent to every task at most.
+SENT_PAIRS = 3_000_000
 _SPACE = "▁"
-#: Appended to a serialized model, sets normalizer_spec.add_dummy_prefix to false: texts here come with their first space.
-_NO_ADDED_SPACE = b"\x1a\x02\x18\x00"
-_CUT = r"(?<=\S)(?= \S)|(?<=\p{L})(?=[^\p{L}\s])|(?<=\S\n)(?=\S)"
+_ODD_SPACES = re.compile(r"\s | \s|^\s|\s$")
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _ALIGNED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
     "pairs array<struct<pair:long,links:long>>"
 )
+#: Groups as text, each with a semicolon, links as packed pairs, and the number of tokens of A + that of B * 2**32; or nothing.
+Aligned = tuple[str, bytes, int] | tuple[()]
 _PAIR = pa.struct([("pair", pa.int64()), ("links", pa.int64())])
 
 
@@ -59,97 +63,100 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self._a = Tokenizer.from_file(path_a)
+        self._a, self._b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
         self._a.encode_special_tokens = True
-        model = SentencePieceProcessor(model_file=path_b).serialized_model_proto()
-        self._b = SentencePieceProcessor(model_proto=model + _NO_ADDED_SPACE)
         letters = byte_of_letter()
         tokens = self._a.get_vocab(with_added_tokens=False)
-        self._bytes_a = {i: bytes(letters[c] for c in token) for token, i in tokens.items()}
-        texts = {i: self._b.id_to_piece(i).replace(_SPACE, " ") for i in range(self._b.get_piece_size())}
-        self._bytes_b = {i: bytes([int(text[3:5], 16)]) if self._b.is_byte(i) else text.encode() for i, text in texts.items()}
-        ordinary = (text for i, text in texts.items() if not (self._b.is_byte(i) or self._b.is_control(i) or self._b.is_unknown(i)))
-        # The pattern of byte-level tokenizers keeps to the cuts; of the pieces, each must.
-        step = json.loads(self._a.to_str())["pre_tokenizer"]
-        by_word = step and step["type"] == "ByteLevel" and step["use_regex"] and not any(len(_words(p)) > 1 for p in ordinary)
-        self._cut = _words if by_word else lambda text: [text]
-        self._known: dict[str, tuple | None] = {}
-        self._older: dict[str, tuple | None] = {}
-
-    def words(self, text: str) -> list[tuple | None]:
-        """For each word of ``text``: its groups as text, links as packed pairs, and numbers of tokens and groups.
-
-        A word is None when its tokens don't give back its bytes.
-        """
-        words = self._cut(text)
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known, self._older = {}, self._known
-        known, older = self._known, self._older
-        found, new = {}, []
-        for word in dict.fromkeys(words):
-            if word in known:
-                found[word] = known[word]
-            elif word in older:
-                found[word] = known[word] = older[word]
-            else:
-                new.append(word)
-        if new:
-            of_a = self._a.encode_batch(new, add_special_tokens=False)
-            of_b = self._b.encode(new, return_type="proto", num_threads=1)
-            for word, a, b in zip(new, of_a, of_b, strict=True):
-                found[word] = own = self._align(word, a, b)
-                if len(word) <= LONG_WORD:
-                    known[word] = own
-        return [found[word] for word in words]
-
-    def _align(self, word: str, of_a, of_b) -> tuple | None:
-        data = word.encode()
-        ids_a, spans_a, pieces = of_a.ids, of_a.offsets, of_b.pieces
-        parts_a = [self._bytes_a[i] for i in ids_a]
-        ids_b = [p.id for p in pieces]
-        parts_b = [self._bytes_b[i] for i in ids_b]
-        if b"".join(parts_a) != data or b"".join(parts_b) != data:
-            return None
-        # Spans of A count characters, those of B bytes.
-        if len(data) == len(word):
-            return _linked(ids_a, [end for _, end in spans_a], ids_b, [p.end for p in pieces])
-        at = np.cumsum([0, *(len(c.encode()) for c in word)]).tolist()
-        next_starts = [start for start, _ in spans_a[1:]] + [len(word)]
-        clean = [at[end] if end == start else None for (_, end), start in zip(spans_a, next_starts)]
-        spans_b = [(p.begin, p.end) for p in pieces]
-        return _linked(ids_a, _refined(clean, parts_a), ids_b, _refined([end if end > begin else None for begin, end in spans_b], parts_b))
-
-
-def _words(text: str) -> list[str]:
-    return regex.split(_CUT, text, flags=regex.V1)
-
-
-def _refined(cuts: list[int | None], parts: list[bytes]) -> list[int]:
-    """Where each token ends, by its own bytes where its span leaves that open."""
-    ends, last = [], 0
-    for cut, part in zip(cuts, parts):
-        last = last + len(part) if cut is None else cut
-        ends.append(last)
-    return ends
-
-
-def _linked(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> tuple:
-    pairs, groups, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-    while i < len(ids_a):
-        a, b, end_a, end_b = ids_a[i], ids_b[j], ends_a[i], ends_b[j]
-        pairs.append(a << 32 | b)
-        if end_a == end_b:
-            if first_a == i and first_b == j:
-                groups.append(f"{a}|{b}")
-            else:
-                groups.append(",".join(map(str, ids_a[first_a : i + 1])) + "|" + ",".join(map(str, ids_b[first_b : j + 1])))
-            first_a = i = i + 1
-            first_b = j = j + 1
-        elif end_a < end_b:
-            i += 1
-        else:
-            j += 1
-    return ";".join(groups), array("q", pairs).tobytes(), len(ids_a), len(ids_b), len(groups)
+        pieces = [self._b.id_to_piece(i).replace(_SPACE, " ") for i in range(self._b.get_piece_size())]
+        self._side_a = _Side({i: bytes(letters[c] for c in token) for token, i in tokens.items()}, "|")
+        self._side_b = _Side({i: bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.encode() for i, p in enumerate(pieces)}, ";")
+        # The pattern of byte-level tokenizers cuts texts before single spaces; of the pieces, each must keep to that.
+        step = json.loads(self._a.to_str())["pre_tokenizer"] or {}
+        self._by_word = step.get("type") == "ByteLevel" and step["use_regex"] and not any(re.search(r"\S ", p) for p in pieces)
+        self._known: dict[str, Aligned] = {}
+
+    def aligned(self, texts: list[str]) -> Iterator[list[Aligned]]:
+        """For each text, the alignments of its words in a row; one is empty if its tokens don't give back its bytes."""
+        if not self._by_word:
+            yield from ([self._align([text])[0]] for text in texts)
+            return
+        known = self._known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        cut = [_BETWEEN_WORDS.split(text) if _ODD_SPACES.search(text) else text.split(" ") for text in texts]
+        # Only a text's first and last word can have outer spaces; these are aligned alone.
+        outer = {word for words in cut for word in (words[0], words[-1]) if word != word.strip() or not word}
+        plain = list(set().union(*cut).difference(known, outer))
+        found = {word: self._align([word])[0] for word in outer}
+        for first in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[first : first + WORDS_AT_ONCE]
+            found.update(zip(part, self._align(part), strict=True))
+        for words in cut:
+            yield [found[word] if word in found else known[word] for word in words]
+        known.update((word, own) for word, own in found.items() if len(word) <= LONG_WORD)
+
+    def _align(self, words: list[str]) -> list[Aligned]:
+        """The alignment of each word with a space before it."""
+        text = " " + " ".join(words)
+        data = text.encode()
+        of_a = self._a.encode(text, add_special_tokens=False)
+        pieces = self._b.encode(text[1:], return_type="proto").pieces  # B adds the first space itself
+        ids_a = np.array(of_a.ids, dtype=np.int64)
+        ids_b = np.array([p.id for p in pieces], dtype=np.int64)
+        if self._side_a.text(ids_a) != data or self._side_b.text(ids_b) != data:
+            half = len(words) // 2
+            return self._align(words[:half]) + self._align(words[half:]) if half else [()]
+        # Spans of A count characters, those of B bytes without the first space.
+        letters = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+        at = np.concatenate([[0], np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))])
+        spans_a = np.array(of_a.offsets)
+        clean = spans_a[:, 1] == np.append(spans_a[1:, 0], len(text))
+        ends_a = self._side_a.ends(ids_a, at[spans_a[:, 1]], clean)
+        spans_b = np.array([(p.begin, p.end) for p in pieces])
+        ends_b = self._side_b.ends(ids_b, spans_b[:, 1] + 1, spans_b[:, 1] > spans_b[:, 0])
+        word_ends = at[np.cumsum([len(word) + 1 for word in words])]
+        return self._linked(ids_a, ends_a, ids_b, ends_b, word_ends)
+
+    def _linked(self, ids_a: np.ndarray, ends_a: np.ndarray, ids_b: np.ndarray, ends_b: np.ndarray, word_ends: np.ndarray) -> list[Aligned]:
+        # Between two ends of either kind lies what one token of A shares with one of B.
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        twice = ends[1:] == ends[:-1]
+        common, ends = ends[1:][twice], ends[np.append(~twice, True)]
+        pairs = ids_a[np.searchsorted(ends_a, ends)] << 32 | ids_b[np.searchsorted(ends_b, ends)]
+        packed, link_cuts = pairs.tobytes(), 8 * np.searchsorted(ends, word_ends, side="right")
+        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        names = self._side_a.names(ids_a, common[group_a] == ends_a) + self._side_b.names(ids_b, common[group_b] == ends_b)
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        names = [names[i] for i in order.tolist()]
+        cuts_a, cuts_b = (np.searchsorted(own, word_ends, side="right") for own in (ends_a, ends_b))
+        sizes = np.diff(cuts_a, prepend=0) + (np.diff(cuts_b, prepend=0) << 32)
+        found, name, link = [], 0, 0
+        for next_name, next_link, size in zip((cuts_a + cuts_b).tolist(), link_cuts.tolist(), sizes.tolist()):
+            found.append(("".join(names[name:next_name]), packed[link:next_link], size))
+            name, link = next_name, next_link
+        return found
+
+
+class _Side:
+    """One tokenizer's tokens: their bytes, and their ids as text with what follows them in a group."""
+
+    def __init__(self, tokens: dict[int, bytes], last: str) -> None:
+        self._tokens = tokens
+        self._sizes = np.zeros(max(tokens) + 1, dtype=np.int64)
+        self._sizes[list(tokens)] = list(map(len, tokens.values()))
+        self._names = [f"{i}{mark}" for i in range(len(self._sizes)) for mark in (",", last)]
+
+    def text(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self._tokens.__getitem__, ids.tolist()))
+
+    def ends(self, ids: np.ndarray, cuts: np.ndarray, clean: np.ndarray) -> np.ndarray:
+        """Where each token ends: at its span's end where that is ``clean``, else by the bytes since the last such place."""
+        sizes = np.cumsum(self._sizes[ids])
+        last = np.maximum.accumulate(np.where(clean, np.arange(len(ids)), -1))
+        return np.where(last < 0, sizes, cuts[last] + sizes - sizes[last])
+
+    def names(self, ids: np.ndarray, ends_group: np.ndarray) -> list[str]:
+        return list(map(self._names.__getitem__, (2 * ids + ends_group).tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -158,23 +165,24 @@ def aligner(path_a: str, path_b: str) -> Aligner:
     return Aligner(path_a, path_b)
 
 
-def _aligned_text(table: Aligner, text: str | None) -> tuple:
-    """(n_a, n_b, n_groups, n_links, digest of the groups, pairs, links of each pair)."""
+def _summed(parts: list[Aligned]) -> tuple:
+    """(n_a, n_b, n_groups, n_links, digest of the groups, pairs, links of each pair) of a text's words."""
     none = np.zeros(0, dtype=np.int64)
-    words = table.words(" " + text) if text else [None]
-    if None in words:
+    if () in parts:
         return 0, 0, 0, 0, "", none, none
-    digest, counts, pairs, links = hashlib.sha256(), np.zeros(3, dtype=np.int64), none, none
-    for first in range(0, len(words), PART_WORDS):
-        groups, packed, *sizes = zip(*words[first : first + PART_WORDS])
-        digest.update((";" * (first > 0) + ";".join(groups)).encode())
-        counts += [sum(size) for size in sizes]
+    digest, n_groups, sizes, pairs, links = hashlib.sha256(), 0, 0, none, none
+    for first in range(0, len(parts), PART_WORDS):
+        groups, packed, tokens = zip(*parts[first : first + PART_WORDS])
+        named = "".join(groups)
+        digest.update((";" * (first > 0) + named[:-1]).encode())
+        n_groups += named.count("|")
+        sizes += sum(tokens)
         own, n = np.unique(np.frombuffer(b"".join(packed), dtype=np.int64), return_counts=True)
         if first:
             own, place = np.unique(np.concatenate([pairs, own]), return_inverse=True)
             n = np.bincount(place, np.concatenate([links, n])).astype(np.int64)
         pairs, links = own, n
-    return *counts.tolist(), int(links.sum()), digest.hexdigest(), pairs, links
+    return sizes & 0xFFFFFFFF, sizes >> 32, n_groups, int(links.sum()), digest.hexdigest(), pairs, links
 
 
 def aligned_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
@@ -189,7 +197,9 @@ def aligned_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 part = batch.slice(first, 200)
-                *columns, pairs, links = zip(*(_aligned_text(table, text) for text in part.column("text").to_pylist()))
+                texts = part.column("text").to_pylist()
+                found = table.aligned([text for text in texts if text])
+                *columns, pairs, links = zip(*(_summed(next(found) if text else [()]) for text in texts))
                 bounds = pa.array(np.cumsum([0, *map(len, pairs)]), type=pa.int32())
                 both = pa.StructArray.from_arrays([np.concatenate(pairs), np.concatenate(links)], fields=list(_PAIR))
                 arrays = [part.column("doc_id"), *map(pa.array, columns), pa.ListArray.from_arrays(bounds, both)]
@@ -214,13 +224,15 @@ def alignment_report(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     n_best counts the links whose pair is the most frequent one of its id B,
     ties included; count_sum adds up the corpus-wide counts of all links.
     Repeated and null doc_ids keep rows of their own. The table of pairs is
-    joined, not collected: Spark sends it to all tasks while it is small.
+    joined, not collected: Spark sends it to all tasks while it has at most SENT_PAIRS rows.
     """
     aligned = stored(aligned_tokens(docs, path_a, path_b).withColumn("row", F.monotonically_increasing_id()), "aligned")
     counts = stored(pair_counts(aligned), "best-pairs")
+    # Vocabularies link few of all possible pairs, but nothing bounds them: beyond a safe size, both sides are sorted.
+    small = counts.count() <= SENT_PAIRS
     totals = (
         aligned.select("row", F.inline("pairs"))
-        .join(counts, "pair")
+        .join(counts.hint("broadcast" if small else "merge"), "pair")
         .groupBy("row")
         .agg(
             F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"),
