@@ -17,8 +17,9 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,12 @@ from pyspark.sql import functions as F
 
 from petstar.llm.scratch import stored
 
-#: Words that a Python worker remembers before it starts anew; never any over LONG_WORD.
-REMEMBERED_WORDS = 300_000
+#: A Python worker remembers the last words that it met: at least so many, at most twice as many, and none over LONG_WORD.
+REMEMBERED_WORDS = 250_000
 LONG_WORD = 64
+TEXTS_AT_ONCE = 500
 #: New words that are aligned in one go.
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 2_000
 #: Words of a text that are joined at a time.
 PART_WORDS = 50_000
 #: Pairs of ids, of some 25 bytes each, that are sent to every task at most.
@@ -74,19 +76,22 @@ class Aligner:
         step = json.loads(self._a.to_str())["pre_tokenizer"] or {}
         self._by_word = step.get("type") == "ByteLevel" and step["use_regex"] and not any(re.search(r"\S ", p) for p in pieces)
         self._known: dict[str, Aligned] = {}
+        self._older: dict[str, Aligned] = {}
 
     def aligned(self, texts: list[str]) -> Iterator[list[Aligned]]:
         """For each text, the alignments of its words in a row; one is empty if its tokens don't give back its bytes."""
         if not self._by_word:
             yield from ([self._align([text])[0]] for text in texts)
             return
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
         cut = [_BETWEEN_WORDS.split(text) if _ODD_SPACES.search(text) else text.split(" ") for text in texts]
         # Only a text's first and last word can have outer spaces; these are aligned alone.
         outer = {word for words in cut for word in (words[0], words[-1]) if word != word.strip() or not word}
-        plain = list(set().union(*cut).difference(known, outer))
+        new = set().union(*cut).difference(known, outer)
+        known.update((word, older[word]) for word in new if word in older)
+        plain = list(new.difference(known))
         found = {word: self._align([word])[0] for word in outer}
         for first in range(0, len(plain), WORDS_AT_ONCE):
             part = plain[first : first + WORDS_AT_ONCE]
@@ -102,18 +107,16 @@ class Aligner:
         of_a = self._a.encode(text, add_special_tokens=False)
         pieces = self._b.encode(text[1:], return_type="proto").pieces  # B adds the first space itself
         ids_a = np.array(of_a.ids, dtype=np.int64)
-        ids_b = np.array([p.id for p in pieces], dtype=np.int64)
+        ids_b, begins_b, spans_b = _table(((p.id, p.begin, p.end) for p in pieces), len(pieces), 3)
         if self._side_a.text(ids_a) != data or self._side_b.text(ids_b) != data:
             half = len(words) // 2
             return self._align(words[:half]) + self._align(words[half:]) if half else [()]
         # Spans of A count characters, those of B bytes without the first space.
         letters = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
         at = np.concatenate([[0], np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))])
-        spans_a = np.array(of_a.offsets)
-        clean = spans_a[:, 1] == np.append(spans_a[1:, 0], len(text))
-        ends_a = self._side_a.ends(ids_a, at[spans_a[:, 1]], clean)
-        spans_b = np.array([(p.begin, p.end) for p in pieces])
-        ends_b = self._side_b.ends(ids_b, spans_b[:, 1] + 1, spans_b[:, 1] > spans_b[:, 0])
+        begins_a, spans_a = _table(of_a.offsets, len(ids_a), 2)
+        ends_a = self._side_a.ends(ids_a, at[spans_a], spans_a == np.append(begins_a[1:], len(text)))
+        ends_b = self._side_b.ends(ids_b, spans_b + 1, spans_b > begins_b)
         word_ends = at[np.cumsum([len(word) + 1 for word in words])]
         return self._linked(ids_a, ends_a, ids_b, ends_b, word_ends)
 
@@ -137,6 +140,11 @@ class Aligner:
         return found
 
 
+def _table(rows: Iterable[tuple], count: int, columns: int) -> np.ndarray:
+    """The columns of ``count`` rows of numbers."""
+    return np.fromiter(chain.from_iterable(rows), dtype=np.int64, count=count * columns).reshape(count, columns).T
+
+
 class _Side:
     """One tokenizer's tokens: their bytes, and their ids as text with what follows them in a group."""
 
@@ -195,8 +203,8 @@ def aligned_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = aligner(path_a, path_b)
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                part = batch.slice(first, 200)
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
                 texts = part.column("text").to_pylist()
                 found = table.aligned([text for text in texts if text])
                 *columns, pairs, links = zip(*(_summed(next(found) if text else [()]) for text in texts))
