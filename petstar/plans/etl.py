@@ -1,54 +1,44 @@
-"""The whole job: delivered CSV files to published marts, with an all-or-nothing publish.
+"""The whole job: delivered sales to fourteen named tables that switch together.
 
-A run writes everything (raw rows, the seven star tables, the six marts)
-under a fresh run folder, checks the star, and only then publishes the run by
-adding a marker under ``_published``. Readers take the newest marker, so a run
-that fails or is stopped leaves the published tables as they were, and a
-rerun simply writes a new run folder: nothing is appended to earlier output.
+A run writes everything (raw rows, the seven star tables, the six marts) as a
+new build, checks it, and only then publishes it. A run that fails or is
+stopped leaves the published tables as they were, and a rerun simply writes
+another build: nothing is appended to earlier output.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
+import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petstar.operators import checks
+from petstar.operators.cleaning import raw_projection, typed_sales
 from petstar.plans.marts import marts_from_star, write_marts
 from petstar.plans.star import read_star, write_star
-from petstar.operators.cleaning import typed_sales
-from petstar.session import is_missing, warehouse_dir
-from petstar.sinks.tables import ensure_table
+from petstar.schema import MART_NAMES, RAW_TABLE, STAR_TABLES
+from petstar.session import published_root
+from petstar.sinks.builds import Build, publish
 from petstar.sources import csv_extracts
-from petstar.sources.tables import extract_files
-from petstar.schema import MART_NAMES, STAR_TABLES
+from petstar.sources.tables import extract_files, sale_rows
+
+TABLES = (RAW_TABLE, *STAR_TABLES, *MART_NAMES)
+_log = logging.getLogger(__name__)
 
 
 class IntegrityError(RuntimeError):
     """The star failed an integrity check, so the run is not published."""
 
 
-def etl_root(spark: SparkSession) -> str:
-    return f"{warehouse_dir(spark)}/etl"
-
-
-def land(spark: SparkSession, files: DataFrame, target: str) -> DataFrame:
-    """Write the raw rows of accepted files to the new folder ``target`` and return the stored table."""
-    csv_extracts.land_records(files).write.parquet(target)
-    return spark.read.parquet(target)
-
-
-def verify_star(spark: SparkSession, star_dir: str) -> None:
+def verify_star(spark: SparkSession, build: Build) -> None:
     """Raise :class:`IntegrityError` when keys repeat, required keys are NULL or facts are orphaned.
 
     Repeated sale keys come from records repeated within a file, which the
     data keeps on purpose; they are reported by the uniqueness check but do
     not stop publishing. Every other violation does.
     """
-    t = read_star(spark, star_dir)
+    t = read_star(spark, build)
     dup = checks.check_unique(t).where(F.col("key_column") != "sale_key").limit(1).count()
     nulls = checks.check_not_null(t).where(F.col("column_name") != "source_row").limit(1).count()
     orphans = checks.check_foreign_keys(t["fact_sales"], t).limit(1).count()
@@ -56,57 +46,66 @@ def verify_star(spark: SparkSession, star_dir: str) -> None:
         raise IntegrityError(f"star failed checks: repeated keys={dup}, nulls={nulls}, orphans={orphans}")
 
 
-def publish(spark: SparkSession, root: str, run_dir: str) -> None:
-    """Make ``run_dir`` the published run by adding a new marker; markers are never rewritten."""
-    stamp = int(time.time() * 1000)
-    marker = f"{root}/_published/{stamp:015d}-{uuid.uuid4().hex[:8]}"
-    spark.createDataFrame([(stamp, run_dir)], "published_at long, run_dir string").coalesce(1).write.json(marker)
-
-
-def register_tables(spark: SparkSession, run_dir: str) -> None:
-    """Let SQL read the published run by name: ``raw_sales``, the star tables and the marts."""
-    folders = {"raw_sales": "raw"} | {n: f"star/{n}" for n in STAR_TABLES} | {n: f"marts/{n}" for n in MART_NAMES}
-    for name, folder in folders.items():
-        ensure_table(spark.read.parquet(f"{run_dir}/{folder}"), name, f"{run_dir}/{folder}")
-
-
-def published_run(spark: SparkSession, root: str) -> str | None:
-    """The run folder of the newest complete marker, or None before the first publish."""
-    try:
-        markers = spark.read.schema("published_at long, run_dir string").json(f"{root}/_published/*/*.json")
-    except AnalysisException as error:
-        if is_missing(error):
-            return None
-        raise
-    newest = markers.orderBy(F.col("published_at").desc()).limit(1).collect()
-    return newest[0]["run_dir"] if newest else None
-
-
-def run_full_etl(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Land, model, aggregate, check and publish; one row of layer counts."""
-    root = root or etl_root(spark)
-    run_dir = f"{root}/runs/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    raw = land(spark, extract_files(spark, data_dir), f"{run_dir}/raw")
-    write_star(typed_sales(raw), f"{run_dir}/star")
-    write_marts(spark, marts_from_star(spark, f"{run_dir}/star"), f"{run_dir}/marts", register=False)
-    verify_star(spark, f"{run_dir}/star")
-    publish(spark, root, run_dir)
-    register_tables(spark, run_dir)
-    return layer_counts(spark, run_dir)
-
-
-def layer_counts(spark: SparkSession, run_dir: str) -> DataFrame:
-    """One row: raw rows, fact rows, mart count and all mart rows of a finished run (each count a scalar subquery)."""
-    raw = spark.read.parquet(f"{run_dir}/raw").agg(F.count(F.lit(1)))
-    fact = spark.read.parquet(f"{run_dir}/star/fact_sales").agg(F.count(F.lit(1)))
-    mart_rows = None
-    for name in MART_NAMES:
-        c = spark.read.parquet(f"{run_dir}/marts/{name}").agg(F.count(F.lit(1)).alias("n"))
-        mart_rows = c if mart_rows is None else mart_rows.unionByName(c)
-    total = mart_rows.agg(F.sum("n"))
+def mart_null_warnings(spark: SparkSession, build: Build) -> dict[str, int]:
+    """For each stored mart, the NULL values in its required columns. They don't stop publishing."""
+    found = checks.check_not_null({name: build.read(spark, name) for name in MART_NAMES})
+    counts = {row.table_name: row.null_rows for row in found.groupBy("table_name").agg(F.sum("null_rows").alias("null_rows")).collect()}
+    return {name: counts.get(name, 0) for name in MART_NAMES}
+
+
+def write_and_publish(raw: DataFrame, root: str, database: str | None = None) -> tuple[Build, dict[str, int]]:
+    """Store the raw rows, star and marts of ``raw`` as a new build, check it and switch all fourteen names to it.
+
+    Returns the build and the NULL warnings of its marts.
+    """
+    spark = raw.sparkSession
+    build = Build(root)
+    raw_projection(raw).write.parquet(build.path(RAW_TABLE))
+    write_star(typed_sales(build.read(spark, RAW_TABLE)), build)
+    write_marts(spark, marts_from_star(spark, build), build)
+    verify_star(spark, build)
+    warnings = mart_null_warnings(spark, build)
+    for name, nulls in warnings.items():
+        if nulls:
+            _log.warning("%s has %d NULL values in required columns", name, nulls)
+    publish(spark, build, TABLES, database)
+    return build, warnings
+
+
+def publish_sql_tables(spark: SparkSession, data_dir: str, root: str | None = None, database: str | None = None) -> DataFrame:
+    """Publish raw rows, star and marts of the landed sales under fourteen SQL names, and describe each table by name.
+
+    One row per table: table_name, column_count, row_count and, for marts,
+    null_warnings: the NULL values in columns that should have none.
+    """
+    raw = sale_rows(spark, data_dir)
+    _, warnings = write_and_publish(raw.withColumn("source_row", F.col("id")), root or published_root(spark), database)
+    found = None
+    for name in TABLES:
+        table = spark.table(f"`{database}`.`{name}`" if database else name)
+        own = table.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"),
+            F.lit(len(table.columns)).alias("column_count"),
+            "row_count",
+            F.lit(warnings.get(name)).cast("long").alias("null_warnings"),
+        )
+        found = own if found is None else found.union(own)
+    return found
+
+
+def run_full_etl(spark: SparkSession, data_dir: str, root: str | None = None, database: str | None = None) -> DataFrame:
+    """Land the delivered CSV files, model, aggregate, check and publish; one row of layer counts."""
+    landed = csv_extracts.land_records(extract_files(spark, data_dir))
+    build, _ = write_and_publish(landed, root or published_root(spark), database)
+    return layer_counts(spark, build)
+
+
+def layer_counts(spark: SparkSession, build: Build) -> DataFrame:
+    """One row: raw rows, fact rows, mart count and all mart rows of a finished build (each count a scalar subquery)."""
+    rows = lambda *tables: build.row_counts(spark, tables).agg(F.sum("row_count")).scalar().cast("long")
     return spark.range(1).select(
-        raw.scalar().cast("long").alias("raw_rows"),
-        fact.scalar().cast("long").alias("fact_rows"),
+        rows(RAW_TABLE).alias("raw_rows"),
+        rows("fact_sales").alias("fact_rows"),
         F.lit(len(MART_NAMES)).alias("mart_count"),
-        total.scalar().cast("long").alias("mart_rows"),
+        rows(*MART_NAMES).alias("mart_rows"),
     )

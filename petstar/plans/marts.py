@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from petstar.operators import marts, star
-from petstar.plans.star import build_star_schema, read_star, typed_sales
-from petstar.schema import MART_NAMES, MART_SORT_KEYS
-from petstar.session import run_dir
+from petstar.plans.star import read_star, typed_sales, write_star
+from petstar.schema import MART_NAMES, MART_SORT_KEYS, STAR_TABLES
+from petstar.session import published_root
+from petstar.sinks.builds import Build, publish
 from petstar.sinks.tables import write_sorted_table
 
 
@@ -46,36 +46,25 @@ def all_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return marts.build_marts(sales(spark, data_dir))
 
 
-def marts_from_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
-    """The six marts from a stored star."""
-    return marts.marts_from_star(read_star(spark, star_dir))
+def marts_from_star(spark: SparkSession, build: Build) -> dict[str, DataFrame]:
+    """The six marts from the stored star of ``build``."""
+    return marts.marts_from_star(read_star(spark, build))
 
 
-def write_marts(spark: SparkSession, built: dict[str, DataFrame], target: str, database: str | None = None, register: bool = True) -> DataFrame:
-    """Store each mart ordered by its sort key under ``target``, which must not hold them yet; return rows per mart.
-
-    With ``register``, SQL reads the marts by name from then on.
-    """
+def write_marts(spark: SparkSession, built: dict[str, DataFrame], build: Build) -> DataFrame:
+    """Store each mart of ``build`` ordered by its sort key; returns rows per mart, read back."""
     for name in MART_NAMES:
-        write_sorted_table(built[name], f"{target}/{name}", MART_SORT_KEYS[name], table=name if register else None, database=database)
-    counts = [
-        spark.read.parquet(f"{target}/{name}")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("mart_name"), "row_count")
-        for name in MART_NAMES
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.union(c)
-    return out
-
-
-def build_marts(spark: SparkSession, data_dir: str, star_dir: str | None = None, target: str | None = None) -> DataFrame:
-    """Build the star from ``data_dir`` unless ``star_dir`` names a stored one, then store the six marts.
-
-    Both go to new folders in the warehouse unless ``target`` names one for the marts.
+        write_sorted_table(built[name], build.path(name), MART_SORT_KEYS[name])
+    return build.row_counts(spark, MART_NAMES, "mart_name")
+
+
+def build_marts(spark: SparkSession, data_dir: str, root: str | None = None, database: str | None = None) -> DataFrame:
+    """Store the star and its six marts as a new build under ``root``, and switch all their names to it together.
+
+    ``root`` is the warehouse's folder of published tables unless given. Returns rows per mart.
     """
-    if star_dir is None:
-        star_dir = run_dir(spark, "star")
-        build_star_schema(spark, data_dir, star_dir)
-    return write_marts(spark, marts_from_star(spark, star_dir), target or run_dir(spark, "marts"))
+    build = Build(root or published_root(spark))
+    write_star(typed_sales(spark, data_dir), build)
+    counts = write_marts(spark, marts_from_star(spark, build), build)
+    publish(spark, build, (*STAR_TABLES, *MART_NAMES), database)
+    return counts

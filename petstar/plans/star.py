@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from petstar.operators import cleaning, star
 from petstar.schema import STAR_TABLES
-from petstar.session import run_dir
+from petstar.session import published_root
+from petstar.sinks.builds import Build, publish
+from petstar.sinks.clustering import ROWS_PER_FILE, digest_range, value_ranges, write_clustered
 from petstar.sources.tables import sale_rows
 
 
@@ -55,42 +56,38 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.star_join(t)
 
 
-def write_star(typed: DataFrame, target: str) -> DataFrame:
-    """Write the seven star tables under ``target`` (dimensions first), which must not hold them yet.
+def write_star(typed: DataFrame, build: Build, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Write the seven star tables of ``build``, dimensions first; returns rows per table, read back.
 
     The typed rows are persisted while the seven tables are computed from
-    them, so the raw table is scanned and parsed once. Returns one row per
-    table with its row count, read back from the written files.
+    them, so the raw table is scanned and parsed once. The fact is laid out so
+    that reading one date, one customer or one product skips most files.
     """
     spark = typed.sparkSession
     kept = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = star.star_tables(kept)
-        for name in STAR_TABLES:
-            tables[name].write.parquet(f"{target}/{name}")
+        for name in STAR_TABLES[:-1]:
+            tables[name].write.parquet(build.path(name))
+        fact = tables["fact_sales"]
+        ranges = [value_ranges(fact, ["sale_date"])["sale_date"], digest_range("customer_key"), digest_range("product_key")]
+        write_clustered(fact, build.path("fact_sales"), ranges, kept.count(), "sale_key", rows_per_file)
     finally:
         kept.unpersist()
-    return star_row_counts(spark, target)
+    return build.row_counts(spark, STAR_TABLES)
 
 
-def star_row_counts(spark: SparkSession, target: str) -> DataFrame:
-    counts = [
-        spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name in STAR_TABLES
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.union(c)
-    return out
+def read_star(spark: SparkSession, build: Build) -> dict[str, DataFrame]:
+    """The seven stored star tables of ``build``."""
+    return {name: build.read(spark, name) for name in STAR_TABLES}
 
 
-def read_star(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The seven stored star tables."""
-    return {name: spark.read.parquet(f"{target}/{name}") for name in STAR_TABLES}
+def build_star_schema(spark: SparkSession, data_dir: str, root: str | None = None, database: str | None = None) -> DataFrame:
+    """Type the raw rows, store the star as a new build under ``root`` and switch its seven names to it.
 
-
-def build_star_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Type the raw rows and store the star under ``target`` (default: a new folder in the warehouse)."""
-    return write_star(typed_sales(spark, data_dir), target or run_dir(spark, "star"))
+    ``root`` is the warehouse's folder of published tables unless given. Returns rows per table.
+    """
+    build = Build(root or published_root(spark))
+    counts = write_star(typed_sales(spark, data_dir), build)
+    publish(spark, build, STAR_TABLES, database)
+    return counts

@@ -239,6 +239,9 @@ FACT_COLUMNS: tuple[str, ...] = (
     "total_price",
 )
 
+# The delivered rows as they came, with their lineage.
+RAW_TABLE = "mock_data"
+
 # Star tables in load order: dimensions (parents) before the fact (child).
 STAR_TABLES: tuple[str, ...] = (
     "dim_customer",

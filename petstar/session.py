@@ -48,6 +48,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def published_root(spark: SparkSession) -> str:
+    """The folder of the tables that SQL reads by name."""
+    return f"{warehouse_dir(spark)}/tables"
+
+
 def is_missing(error: AnalysisException) -> bool:
     """Whether a read failed because nothing is stored at its path yet, and for no other reason."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

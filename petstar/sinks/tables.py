@@ -8,42 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
-def ensure_table(df: DataFrame, name: str, path: str, database: str | None = None) -> str:
-    """Register ``name`` over the Parquet data at ``path``: created with ``df``'s column names and
-    types if absent, otherwise pointed at ``path``; returns the qualified name."""
-    spark = df.sparkSession
-    qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(df)}) USING parquet LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE {qualified}")
-    return qualified
-
-
-def write_sorted_table(
-    df: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    table: str | None = None,
-    database: str | None = None,
-    partition_by: Sequence[str] = (),
-) -> None:
+def write_sorted_table(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Write ``df`` to the new folder ``path``, range-partitioned and sorted by ``keys``.
 
     Range partitioning keeps files ordered across one another, so min/max
-    statistics let readers skip whole files on key filters. With ``table``,
-    the location is then registered in the catalog so SQL reads it by name.
+    statistics let readers skip whole files on key filters.
     """
     order = [F.col(k).asc_nulls_first() for k in keys]
-    laid = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = laid.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    if table and not partition_by:
-        ensure_table(df, table, path, database)
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
