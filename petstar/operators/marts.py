@@ -44,11 +44,23 @@ PARTIAL_KEYS: dict[str, tuple[str, ...]] = {
 }
 
 PARTIAL_MEASURES: dict[str, tuple[str, ...]] = {
-    "products": ("sales_count", "units_sold", "revenue", "rating_sum", "rating_n", "reviews_sum", "reviews_n"),
-    "customers": ("order_count", "total_spent"),
-    "time": ("order_count", "units_sold", "revenue"),
-    "stores": ("order_count", "revenue"),
-    "suppliers": ("order_count", "revenue", "price_sum", "price_n"),
+    "products": (
+        "sales_count", "units_sold", "units_n", "revenue", "revenue_n", "rating_sum", "rating_n", "reviews_sum", "reviews_n",
+    ),
+    "customers": ("order_count", "total_spent", "spent_n"),
+    "time": ("order_count", "units_sold", "units_n", "revenue", "revenue_n"),
+    "stores": ("order_count", "revenue", "revenue_n"),
+    "suppliers": ("order_count", "revenue", "revenue_n", "price_sum", "price_n"),
+}
+
+# How many values each sum holds: a sum of none is NULL, not zero.
+SUMMED_VALUES: dict[str, str] = {
+    "units_sold": "units_n",
+    "revenue": "revenue_n",
+    "total_spent": "spent_n",
+    "rating_sum": "rating_n",
+    "reviews_sum": "reviews_n",
+    "price_sum": "price_n",
 }
 
 
@@ -57,7 +69,9 @@ def product_partials(sales: DataFrame) -> DataFrame:
     return sales.groupBy("product_name", "product_category").agg(
         F.count(F.lit(1)).alias("sales_count"),
         F.sum(F.col("quantity").cast("long")).alias("units_sold"),
+        F.count("quantity").alias("units_n"),
         F.sum("total_price").alias("revenue"),
+        F.count("total_price").alias("revenue_n"),
         F.sum("product_rating").alias("rating_sum"),
         F.count("product_rating").alias("rating_n"),
         F.sum(F.col("product_reviews").cast("long")).alias("reviews_sum"),
@@ -71,6 +85,7 @@ def customer_partials(sales: DataFrame) -> DataFrame:
     return keyed.groupBy("customer_email", "country").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("total_price").alias("total_spent"),
+        F.count("total_price").alias("spent_n"),
     )
 
 
@@ -85,7 +100,9 @@ def time_partials(sales: DataFrame) -> DataFrame:
     return stacked.groupBy("period_type", "period_start").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum(F.col("quantity").cast("long")).alias("units_sold"),
+        F.count("quantity").alias("units_n"),
         F.sum("total_price").alias("revenue"),
+        F.count("total_price").alias("revenue_n"),
     )
 
 
@@ -100,6 +117,7 @@ def store_partials(sales: DataFrame) -> DataFrame:
     return keyed.groupBy("store_name", "city", "country").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("total_price").alias("revenue"),
+        F.count("total_price").alias("revenue_n"),
     )
 
 
@@ -109,6 +127,7 @@ def supplier_partials(sales: DataFrame) -> DataFrame:
     return keyed.groupBy("supplier_name", "supplier_country").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("total_price").alias("revenue"),
+        F.count("total_price").alias("revenue_n"),
         F.sum("product_price").alias("price_sum"),
         F.count("product_price").alias("price_n"),
     )
@@ -139,8 +158,21 @@ def merge_partials(kind: str, *parts: DataFrame) -> DataFrame:
     return merged.select(*keys, *[_restore_type(kind, m) for m in measures])
 
 
+def subtract_partials(kind: str, stored: DataFrame, removed: DataFrame) -> DataFrame:
+    """The partial aggregates ``stored`` without the rows that ``removed`` sums up, which must be among theirs.
+
+    Groups left without rows disappear, and a sum left without values is NULL again.
+    """
+    keys = PARTIAL_KEYS[kind]
+    measures = PARTIAL_MEASURES[kind]
+    taken = removed.select(*keys, *[(-F.col(m)).alias(m) for m in measures])
+    left = merge_partials(kind, stored, taken).where(F.col(measures[0]) > 0)
+    counted = lambda m: F.when(F.col(SUMMED_VALUES[m]) > 0, F.col(m)).alias(m) if m in SUMMED_VALUES else F.col(m)
+    return left.select(*keys, *[counted(m) for m in measures])
+
+
 def _restore_type(kind: str, m: str) -> Column:
-    if m in ("sales_count", "order_count", "rating_n", "reviews_n", "price_n", "units_sold", "reviews_sum"):
+    if m in ("sales_count", "order_count", "units_sold", "reviews_sum") or m.endswith("_n"):
         return F.col(m).cast("long").alias(m)
     return F.col(m)
 

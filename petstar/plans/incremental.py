@@ -6,6 +6,9 @@ entry is written, last and as one file. Readers see committed batches only, so
 what a stopped run has written is never read; the next run loads its files again
 as a new batch.
 
+Files can be taken out again. The rows that stay of the batches that held them
+are written as a new batch, whose log entry says which batches it replaces.
+
 Mart refresh keeps the additive partial aggregates of every mart; a new
 batch's partials are added to them and the marts are finished from the merged
 partials (one row per mart group), never from the history of sales.
@@ -21,15 +24,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.operators import cleaning, marts, star
+from petstar.operators import cleaning, marts, quality, star
 from petstar.functions.keys import hash_key
 from petstar.schema import DIM_PRODUCT, MART_NAMES, STAR_TABLES
 from petstar.session import is_missing, run_dir, warehouse_dir
 from petstar.sources.tables import sale_rows
 
 LOG = "load_log"
-LOG_SCHEMA = "source_file string, landed_at timestamp_ntz, rows_loaded bigint, sequence bigint, batch string"
-# (the batch column of the stored log comes from its ``batch=<id>`` folders)
+# The batch column of the stored log comes from its ``batch=<id>`` folders. A retracted file has a second entry, which
+# lists the batches whose fact rows its own batch replaces.
+LOG_SCHEMA = (
+    "source_file string, landed_at timestamp_ntz, rows_loaded bigint, sequence bigint, retracted boolean, "
+    "replaces array<string>, batch string"
+)
 # Key of each star table, by which a batch adds only rows not stored yet.
 STAR_KEYS = {
     "dim_customer": "customer_key",
@@ -51,30 +58,38 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def load_log(spark: SparkSession, root: str) -> DataFrame:
-    """Committed files: (source_file, landed_at, rows_loaded, batch)."""
+def _log(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/{LOG}"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], LOG_SCHEMA).drop("sequence")
-    return spark.read.parquet(path).select("source_file", "landed_at", "rows_loaded", "batch")
+    return spark.read.schema(LOG_SCHEMA).parquet(path) if _exists(spark, path) else spark.createDataFrame([], LOG_SCHEMA)
+
+
+def load_log(spark: SparkSession, root: str) -> DataFrame:
+    """Committed files: (source_file, landed_at, rows_loaded, batch); retracted ones stay listed, so they never load again."""
+    return _log(spark, root).where("retracted IS NOT TRUE").select("source_file", "landed_at", "rows_loaded", "batch")
+
+
+def retracted_files(spark: SparkSession, root: str) -> DataFrame:
+    """(source_file, landed_at, rows_loaded) of the files taken out again."""
+    return _log(spark, root).where("retracted").select("source_file", "landed_at", "rows_loaded")
 
 
 def latest_batch(spark: SparkSession, root: str) -> tuple[int, str | None]:
     """Number and id of the batch committed last; (0, None) before the first commit."""
-    path = f"{root}/{LOG}"
-    if not _exists(spark, path):
-        return 0, None
-    last = spark.read.parquet(path).agg(F.max(F.struct("sequence", "batch")).alias("last")).first()["last"]
+    last = _log(spark, root).agg(F.max(F.struct("sequence", "batch")).alias("last")).first()["last"]
     return (last["sequence"], last["batch"]) if last else (0, None)
 
 
-def committed(spark: SparkSession, root: str, table: str, schema: str | None = None) -> DataFrame | None:
-    """Rows of ``table`` from committed batches only (None before the first commit)."""
+def committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """Rows of ``table`` from committed batches only (None before the first commit), with their ``batch``."""
     path = f"{root}/{table}"
     if not _exists(spark, path):
         return None
-    done = load_log(spark, root).select("batch").distinct()
-    return spark.read.parquet(path).join(F.broadcast(done), "batch", "left_semi").drop("batch")
+    log = _log(spark, root)
+    done = log.select("batch").distinct()
+    if table == "fact_sales":
+        done = done.join(log.select(F.explode("replaces").alias("batch")).distinct(), "batch", "left_anti")
+    # One row per load.
+    return spark.read.parquet(path).join(F.broadcast(done), "batch", "left_semi")
 
 
 def pending_files(raw: DataFrame, root: str, until=None) -> DataFrame:
@@ -85,6 +100,24 @@ def pending_files(raw: DataFrame, root: str, until=None) -> DataFrame:
     return files.join(load_log(raw.sparkSession, root).select("source_file"), "source_file", "left_anti")
 
 
+def _commit(files: DataFrame, root: str, bid: str, sequence: int, replaces: list[str] | None = None) -> None:
+    """Log ``files`` as the batch's own; with ``replaces``, as taken out of those batches."""
+    entry = files.select(
+        "source_file",
+        "landed_at",
+        F.col("rows_loaded").cast("long"),
+        F.lit(sequence).cast("long").alias("sequence"),
+        F.lit(replaces is not None).alias("retracted"),
+        F.lit(replaces).cast("array<string>").alias("replaces"),
+    )
+    # One file appears at once: a stop leaves all of the batch's files logged, or none.
+    entry.coalesce(1).write.parquet(f"{root}/{LOG}/batch={bid}")
+
+
+def _batch_id(sequence: int) -> str:
+    return f"b{sequence:08d}-{uuid.uuid4().hex[:12]}"
+
+
 def load_new_files(spark: SparkSession, raw: DataFrame, root: str, until=None, on_loaded=None) -> str | None:
     """Load every pending file as one batch; return its id, or None when nothing is pending.
 
@@ -96,7 +129,7 @@ def load_new_files(spark: SparkSession, raw: DataFrame, root: str, until=None, o
         if files.isEmpty():
             return None
         sequence = latest_batch(spark, root)[0] + 1
-        bid = f"b{sequence:08d}-{uuid.uuid4().hex[:12]}"
+        bid = _batch_id(sequence)
         rows = raw.join(files.select("source_file"), "source_file", "left_semi")
         typed = cleaning.typed_sales(rows).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -112,18 +145,14 @@ def load_new_files(spark: SparkSession, raw: DataFrame, root: str, until=None, o
                 on_loaded(bid, typed)
         finally:
             typed.unpersist()
-        entry = files.select(
-            "source_file", "landed_at", F.col("rows_loaded").cast("long"), F.lit(sequence).cast("long").alias("sequence")
-        )
-        # One file appears at once: a stop leaves all of the batch's files logged, or none.
-        entry.coalesce(1).write.parquet(f"{root}/{LOG}/batch={bid}")
+        _commit(files, root, bid, sequence)
         return bid
     finally:
         files.unpersist()
 
 
 def stored_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: committed(spark, root, name) for name in STAR_TABLES}
+    return {name: committed(spark, root, name).drop("batch") for name in STAR_TABLES}
 
 
 def incremental_root(spark: SparkSession, job: str) -> str:
@@ -144,19 +173,21 @@ def _partials_path(root: str, bid: str, kind: str) -> str:
     return f"{root}/partials/batch={bid}/{kind}"
 
 
-def refresh_marts(spark: SparkSession, root: str, bid: str, typed: DataFrame) -> None:
-    """Add the batch's partial aggregates to the stored ones, then rewrite the six marts from them.
+def refresh_marts(spark: SparkSession, root: str, bid: str, typed: DataFrame, removed: bool = False) -> None:
+    """Add the partial aggregates of ``typed`` to the stored ones, then write the six marts from them.
 
-    Both go to the batch's own folders and become current with its load-log
-    entry. After a stop in the middle, readers still see the previous marts, and
-    the next run starts from the partials of the last committed batch.
+    With ``removed``, they are subtracted. Both partials and marts go to the
+    batch's own folders and become current with its load-log entry. After a
+    stop in the middle, readers still see the previous marts, and the next run
+    starts from the partials of the last committed batch.
     """
     previous = latest_batch(spark, root)[1]
     new_parts = marts.all_partials(star.sales_from_typed(typed))
+    combine = marts.subtract_partials if removed else marts.merge_partials
     merged = {}
     for kind, part in new_parts.items():
         if previous is not None:
-            part = marts.merge_partials(kind, spark.read.parquet(_partials_path(root, previous, kind)), part)
+            part = combine(kind, spark.read.parquet(_partials_path(root, previous, kind)), part)
         part.write.parquet(_partials_path(root, bid, kind))
         merged[kind] = spark.read.parquet(_partials_path(root, bid, kind))
     built = marts.finish_all(merged)
@@ -187,6 +218,64 @@ def incremental_marts_refresh(spark: SparkSession, data_dir: str, root: str | No
     return out
 
 
+# ---- files taken out again ---------------------------------------------------------------------
+
+
+def retract_files(spark: SparkSession, raw: DataFrame, root: str, files: DataFrame, before_commit=None) -> str | None:
+    """Take the loaded ``files`` (source_file) out of the star and the marts under ``root``; return the batch's id.
+
+    ``raw`` holds their delivered rows. Only batches that hold such files are
+    rewritten, and marts change by subtracting the files' own sums. Dimensions
+    stay as they are: use this for files whose records other files hold too.
+    Returns None when all of them are out already. Readers see the earlier
+    tables until the entry in the load log, which is written last; with
+    ``before_commit``, that is called before it.
+    """
+    loaded = load_log(spark, root).join(files.select("source_file").distinct(), "source_file", "left_semi")
+    due = loaded.join(retracted_files(spark, root).select("source_file"), "source_file", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if due.isEmpty():
+            return None
+        sequence = latest_batch(spark, root)[0] + 1
+        bid = _batch_id(sequence)
+        out = due.select("source_file")
+        fact = committed(spark, root, "fact_sales")
+        # A batch that was rewritten before holds the rest of the files of the batches that it replaced.
+        touched = [row.batch for row in fact.join(out, "source_file", "left_semi").select("batch").distinct().collect()]
+        stay = fact.where(F.col("batch").isin(touched)).drop("batch").join(out, "source_file", "left_anti")
+        stay.write.parquet(f"{root}/fact_sales/batch={bid}")
+        refresh_marts(spark, root, bid, cleaning.typed_sales(raw.join(out, "source_file", "left_semi")), removed=True)
+        if before_commit is not None:
+            before_commit()
+        _commit(due, root, bid, sequence, touched)
+        return bid
+    finally:
+        due.unpersist()
+
+
+def retract_redelivered_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load all files, then take out those that were delivered before under another name; return the periods' figures.
+
+    One row per period of mart_time: order_count_before and revenue_before with
+    the copies, order_count and revenue without them.
+    """
+    root = root or incremental_root(spark, "retraction")
+    raw = sale_rows(spark, data_dir)
+    load_new_files(spark, raw, root, on_loaded=lambda b, t: refresh_marts(spark, root, b, t))
+    figures = ["order_count", "revenue"]
+    before = current_marts(spark, root)["mart_time"].select(
+        "period_type", "period_start", *[F.col(f).alias(f"{f}_before") for f in figures]
+    )
+    retract_files(spark, raw, root, quality.redelivered_files(raw))
+    after = current_marts(spark, root)["mart_time"].select(
+        F.col("period_type").alias("type"), F.col("period_start").alias("start"), *figures
+    )
+    same = (F.col("period_type") == F.col("type")) & F.col("period_start").eqNullSafe(F.col("start"))
+    return before.join(after, same, "left").select(
+        "period_type", "period_start", "order_count_before", "order_count", "revenue_before", "revenue"
+    )
+
+
 # ---- product snapshots merged by key ----------------------------------------------------------
 
 

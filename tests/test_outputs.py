@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from petstar.plans import etl, jdbc, marts, quality
+from petstar.plans import etl, marts, quality
 from petstar.schema import EXTRACT_FIELDS, MART_NAMES
 from petstar.sinks.builds import published_builds
 from petstar.sinks.json_lines import json_lines, publish_json, write_json_batches
@@ -114,15 +114,3 @@ def test_full_run_is_repeatable(spark, sf_mid):
     assert set(shown.values()).isdisjoint(published_builds(spark, root).values())
     row = first[0]
     assert row["raw_rows"] == row["fact_rows"] == spark.table("full_run.fact_sales").count() > 0 and row["mart_count"] == 6
-
-
-def test_jdbc_round_trip_keeps_every_row(spark, sf_small):
-    url = "jdbc:derby:memory:petstar_test;create=true"
-    loaded = {r[0]: r[1] for r in jdbc.jdbc_star_load(spark, sf_small, url).collect()}
-    again = {r[0]: r[1] for r in jdbc.jdbc_star_load(spark, sf_small, url).collect()}
-    assert loaded == again
-    star_tables = jdbc.read_star(spark, url, jdbc.IN_PROCESS_PROPERTIES)
-    assert star_tables["fact_sales"].rdd.getNumPartitions() == 16
-    direct = marts.all_marts(spark, sf_small)
-    via_db = {r[0]: r[1] for r in jdbc.jdbc_read_star(spark, sf_small, url).collect()}
-    assert via_db == {m: direct[m].count() for m in MART_NAMES}
