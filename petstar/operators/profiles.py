@@ -5,6 +5,9 @@ over the group's rows: first the smallest attribute tuple per distinct
 ordering key (ties broken NULL first), then the maximum ordering key per
 email. Both steps combine map-side, so an email that appears on a third of
 all rows is still reduced inside every task.
+
+Both tables come from states, which also merge: the states of all files are
+those of each file put together, in any order and however often.
 """
 
 from __future__ import annotations
@@ -49,14 +52,24 @@ def _prepared(typed: DataFrame) -> DataFrame:
     )
 
 
-def customer_latest_profile(typed: DataFrame) -> DataFrame:
+ORDER = ["landed_at", "sale_date", "source_file", "id_int"]
+
+
+def profile_states(typed: DataFrame) -> DataFrame:
+    """One row per email and distinct attribute tuple, with the place of its latest record."""
+    return merge_profile_states(_prepared(typed))
+
+
+def merge_profile_states(states: DataFrame) -> DataFrame:
+    """One state for each email and attribute tuple of ``states``, its latest."""
+    latest = states.groupBy("customer_email", "attrs").agg(F.max(F.struct(*ORDER)).alias("latest"))
+    return latest.select("customer_email", "attrs", "latest.*")
+
+
+def latest_profiles(states: DataFrame) -> DataFrame:
     """One row per email with the attributes of its latest record, ``updated_at`` and distinct ``versions``."""
-    rows = _prepared(typed)
-    latest = _choose(rows, ["customer_email"], ["landed_at", "sale_date", "source_file", "id_int"])
-    versions = (
-        rows.groupBy("customer_email", "attrs").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("customer_email").agg(F.count(F.lit(1)).cast("long").alias("versions"))
-    )
+    latest = _choose(states, ["customer_email"], ORDER)
+    versions = states.groupBy("customer_email").agg(F.count(F.lit(1)).alias("versions"))
     return latest.join(versions, "customer_email").select(
         "customer_email", *[F.col(f"attrs.{n}").alias(n) for n, _ in PROFILE_FIELDS],
         F.col("landed_at").alias("updated_at"), "versions",
@@ -65,17 +78,21 @@ def customer_latest_profile(typed: DataFrame) -> DataFrame:
 
 def file_states(typed: DataFrame) -> DataFrame:
     """Per (email, file): the attribute tuple its latest record in that file carries."""
-    rows = _prepared(typed)
-    return _choose(rows, ["customer_email", "source_file"], ["landed_at", "sale_date", "id_int"])
+    return merge_file_states(_prepared(typed))
+
+
+def merge_file_states(states: DataFrame) -> DataFrame:
+    """One state for each email and file of ``states``, its latest."""
+    return _choose(states, ["customer_email", "source_file"], ["landed_at", "sale_date", "id_int"])
 
 
-def customer_history_scd2(typed: DataFrame) -> DataFrame:
+def history(states: DataFrame) -> DataFrame:
     """Type-2 history per email: a new version whenever a later file's state differs from the one before.
 
     The window runs over one row per (email, file), so its partitions grow
     with the number of deliveries, not with the number of sales.
     """
-    states = file_states(typed).select("customer_email", "source_file", "landed_at", "attrs")
+    states = states.select("customer_email", "source_file", "landed_at", "attrs")
     by_file = Window.partitionBy("customer_email").orderBy("landed_at", "source_file")
     prev = F.lag("attrs").over(by_file)
     starts = states.withColumn("starts", prev.isNull() | ~F.col("attrs").eqNullSafe(prev)).where("starts")

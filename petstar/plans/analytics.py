@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.operators import analytics, cleaning, forecast, identity, profiles, segments, sketches, star
+from petstar.operators import analytics, baskets, cleaning, forecast, identity, profiles, segments, sketches, star
 from petstar.plans.marts import mart_quality
 from petstar.plans.star import typed_sales
 from petstar.session import run_dir
-from petstar.sources.tables import sale_rows
+from petstar.sinks.keyed import KeyedTables
+from petstar.sources.tables import read_table, sale_rows
 
 
 def _typed_with_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +86,45 @@ def latest_product_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.latest_product_stock(_typed_with_landing(spark, data_dir))
 
 
-def customer_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.customer_latest_profile(_typed_with_landing(spark, data_dir))
+def merge_customer_profiles(typed: DataFrame, root: str) -> DataFrame:
+    """Merge the records of new files into the stored profiles under ``root``, and return these: one row per email.
 
+    Only buckets of emails that the files name are rewritten. Merging a file again changes nothing.
+    """
+    table = KeyedTables(root, "customer_email")
+    table.merge("states", profiles.profile_states(typed), profiles.merge_profile_states, {"profiles": profiles.latest_profiles})
+    return _stored_or(table, "profiles", profiles.latest_profiles(profiles.profile_states(typed)))
 
-def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.customer_history_scd2(_typed_with_landing(spark, data_dir))
+
+def merge_customer_history(typed: DataFrame, root: str) -> DataFrame:
+    """Merge new files into the stored history under ``root``, and return it: one row per email and version.
+
+    A file may land late: versions that it splits or ends are rewritten. Merging a file again changes nothing.
+    """
+    table = KeyedTables(root, "customer_email")
+    table.merge("states", profiles.file_states(typed), profiles.merge_file_states, {"history": profiles.history})
+    return _stored_or(table, "history", profiles.history(profiles.file_states(typed)))
+
+
+def _stored_or(table: KeyedTables, name: str, empty: DataFrame) -> DataFrame:
+    """The stored rows of ``name``, or ``empty`` while there are none."""
+    stored = table.read(empty.sparkSession, name)
+    return empty if stored is None else stored
+
+
+def customer_latest_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge all landed files into the customer profiles stored under ``root`` (default: a new folder in the warehouse)."""
+    return merge_customer_profiles(_typed_with_landing(spark, data_dir), root or run_dir(spark, "customer_profiles"))
+
+
+def customer_history_scd2(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge all landed files into the customer history stored under ``root`` (default: a new folder in the warehouse)."""
+    return merge_customer_history(_typed_with_landing(spark, data_dir), root or run_dir(spark, "customer_history"))
+
+
+def basket_rules(spark: SparkSession, data_dir: str, min_support: str = baskets.MIN_SUPPORT) -> DataFrame:
+    """Products bought together, from till receipts."""
+    return baskets.basket_rules(read_table(spark, data_dir, "basket_lines"), min_support)
 
 
 def rating_units_regression(spark: SparkSession, data_dir: str) -> DataFrame:
