@@ -13,7 +13,9 @@ other copies and not the hub. So all pairs of a bucket that are still in
 different groups are compared as well: first a few for each text, chosen by
 hash, then more, until every pair had its turn. As groups grow together,
 most pairs need no comparison any more. Of the others, word counts rule out
-those that cannot align.
+those that cannot align. A task that holds two blocks of a bucket's texts
+compares them there, each pair in one bucket only, and returns nothing but the
+links that join two groups.
 """
 
 from __future__ import annotations
@@ -37,10 +39,11 @@ PICKS = 2
 HUB_ORDERS = 3
 #: Pairs that a text is compared in per bucket, about, before groups are joined anew; each round has so many times more.
 TURNS = 32
-#: Texts of a bucket that one row holds while pairs are looked for.
-BLOCK_TEXTS = 512
+#: Texts of a bucket, and words in them, that one row holds while pairs are compared; a longer text is a block of its own.
+BLOCK_TEXTS = 1024
+BLOCK_WORDS = 1_000_000
 PROFILE_BINS = 128
-_PAIRS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 20
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ODD = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -215,58 +218,96 @@ def _components(links: DataFrame) -> DataFrame:
     return member_components(edges.select("member"), edges)
 
 
-def _due_pairs(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Finds pairs of two blocks' texts that are in different groups, may align and whose turn is in first..last.
+def _kmer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        kmers = pa.array([labels.tobytes() for _, labels in _text_kmers(batch.column("text"))], type=pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), kmers], names=["member", "kmers"])
+
+
+class _Block:
+    """Texts of a bucket, column by column."""
+
+    def __init__(self, rows: pa.StructArray) -> None:
+        self.member, self.label, self.words = (rows.field(x).to_numpy() for x in ("member", "label", "words"))
+        self.keys = rows.field("keys").flatten().to_numpy().reshape(-1, SKETCHES)
+        self.profiles = np.frombuffer(b"".join(rows.field("profile").to_pylist()), dtype=np.uint8).reshape(-1, PROFILE_BINS)
+        self.kmers = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in rows.field("kmers")]
+
+
+def _candidates(one: _Block, other: _Block, key: int, members: int, first: int, last: int) -> Iterator[tuple[int, int]]:
+    """Pairs of different groups whose turn it is, whose first common bucket this is and that may align."""
+    step = max(1, _PAIRS_AT_ONCE // len(other.member))
+    for at in range(0, len(one.member), step):
+        part = slice(at, at + step)
+        turn = mix(mix(one.member[part].view(np.uint64))[:, None] + mix(other.member.view(np.uint64))[None, :])
+        turn = (turn >> np.uint64(11)).astype(float) * (members / (1 << 53))
+        x, y = np.nonzero((one.label[part, None] != other.label[None, :]) & (turn >= first) & (turn < last))
+        x += at
+        same = one.keys[x] == other.keys[y]
+        own = one.keys[x, same.argmax(axis=1)] == key
+        x, y = x[own], y[own]
+        near = may_align(one.profiles[x], other.profiles[y], one.words[x], other.words[y], SIMILARITY)
+        yield from zip(x[near].tolist(), y[near].tolist())
+
+
+def _joining_links(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compares the pairs of two blocks whose turn is in first..last and returns links that join two groups.
 
     A pair's turn is a hash of it, spread evenly over the number of texts in the bucket.
     """
 
-    def columns(blocks: pa.Array) -> tuple[np.ndarray, ...]:
-        rows = blocks.flatten()
-        member, label, words = (rows.field(x).to_numpy() for x in ("member", "label", "words"))
-        profiles = np.frombuffer(b"".join(rows.field("profile").to_pylist()), dtype=np.uint8)
-        ends = np.concatenate([[0], np.cumsum(blocks.value_lengths().to_numpy())])
-        return member, label, words, profiles.reshape(-1, PROFILE_BINS), ends
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def links(one: _Block, other: _Block, key: int, members: int) -> list[tuple[int, int]]:
+        above: dict[int, int] = {}
+
+        def group(label: int) -> int:
+            while label in above:
+                label = above[label]
+            return label
+
+        found = []
+        for i, j in _candidates(one, other, key, members, first, last):
+            a, b = group(int(one.label[i])), group(int(other.label[j]))
+            if a == b:
+                continue
+            sizes = int(one.words[i]), int(other.words[j])
+            if aligned_share(one.kmers[i], other.kmers[j], sizes, KMER_WORDS, SIMILARITY) >= SIMILARITY:
+                above[max(a, b)] = min(a, b)
+                found.append((int(one.member[i]), int(other.member[j])))
+        return found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *left, left_ends = columns(batch.column("outside"))
-            *right, right_ends = columns(batch.column("block"))
-            for row, members in enumerate(batch.column("members").to_pylist()):
-                a, a_label, n, a_profile = (x[left_ends[row] : left_ends[row + 1]] for x in left)
-                b, b_label, m, b_profile = (x[right_ends[row] : right_ends[row + 1]] for x in right)
-                turn = mix(mix(a.view(np.uint64))[:, None] + mix(b.view(np.uint64))[None, :])
-                turn = (turn >> np.uint64(11)).astype(float) * (members / (1 << 53))
-                x, y = np.nonzero((a_label[:, None] != b_label[None, :]) & (turn >= first) & (turn < last))
-                for at in range(0, len(x), _PAIRS_AT_ONCE):
-                    i, j = x[at : at + _PAIRS_AT_ONCE], y[at : at + _PAIRS_AT_ONCE]
-                    near = may_align(a_profile[i], b_profile[j], n[i], m[j], SIMILARITY)
-                    one, other = a[i[near]], b[j[near]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.maximum(one, other)), pa.array(np.minimum(one, other))], names=["member", "hub"]
-                    )
-
-    return found
-
-
-def _open_blocks(buckets: DataFrame, hubs: DataFrame, texts: DataFrame, labels: DataFrame, more_than: int) -> DataFrame:
-    """(key, members, part, block, outside): texts of buckets in which some are not in the hub's group.
+            found = []
+            for key, members, one, other in zip(*(batch.column(x) for x in ("key", "members", "outside", "block"))):
+                found += links(_Block(one.values), _Block(other.values), key.as_py(), members.as_py())
+            table = np.array(found, dtype=np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(table.max(axis=1)), pa.array(table.min(axis=1))], names=["member", "hub"])
+
+    return run
+
+
+def _open_blocks(
+    buckets: DataFrame, hubs: DataFrame, texts: DataFrame, labels: DataFrame, candidates: DataFrame, more_than: int
+) -> DataFrame:
+    """(key, members, parts, part, block, outside): texts of buckets in which some are not in the hub's group.
 
     ``outside`` holds those texts of the block; ``more_than`` leaves out smaller buckets.
     """
     heads = (
         hubs.where(F.col("members") > more_than)
         .join(labels.select(F.col("member").alias("hub"), F.col("label").alias("hub_label")), "hub")
-        .select("key", "members", "hub_label")
+        .select("key", "members", "parts", "hub_label")
     )
     placed = buckets.join(labels, "member").join(heads, "key")
     parted = stored(placed.where("label <> hub_label").select("key").distinct(), "open-buckets")
-    parts = F.ceil(F.col("members") / BLOCK_TEXTS).cast("int")
-    entry = F.struct("member", "label", "words", "profile", (F.col("label") != F.col("hub_label")).alias("apart"))
+    texts_due = stored(placed.join(parted, "key", "left_semi"), "open-places")
+    ids = stored(texts_due.select(F.col("member").alias("doc_id")).distinct(), "open-ids")
+    kmers = stored(with_ids(candidates, ids).mapInArrow(_kmer_batches, "member long, kmers binary"), "open-kmers")
+    entry = F.struct("member", "label", "words", "keys", "profile", "kmers", (F.col("label") != F.col("hub_label")).alias("apart"))
     return stored(
-        placed.join(parted, "key", "left_semi")
-        .join(texts.select("member", "words", "profile"), "member")
-        .groupBy("key", "members", F.pmod(F.xxhash64("member"), parts).cast("int").alias("part"))
+        texts_due.join(texts.select("member", "words", "keys", "profile"), "member")
+        .join(kmers, "member")
+        .groupBy("key", "members", "parts", F.pmod(F.xxhash64("member"), F.col("parts")).cast("int").alias("part"))
         .agg(F.collect_list(entry).alias("block"))
         .withColumn("outside", F.filter("block", lambda text: text["apart"])),
         "open-blocks",
@@ -289,22 +330,19 @@ def _all_groups(links: DataFrame, buckets: DataFrame, hubs: DataFrame, texts: Da
     first, last = 0, TURNS
     while True:
         # A bucket of two is its hub and one other text, which have been compared.
-        blocks = _open_blocks(buckets, hubs, texts, labels, max(first, 2))
+        blocks = _open_blocks(buckets, hubs, texts, labels, candidates, max(first, 2))
         largest = blocks.agg(F.max("members")).first()[0]
         if largest is None:
             return labels
-        others = F.explode(F.sequence(F.lit(0), F.ceil(F.col("members") / BLOCK_TEXTS).cast("int") - 1)).alias("part")
-        pairs = stored(
+        others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        new = stored(
             blocks.where(F.size("outside") > 0)
             .select("key", "members", "outside", others)
             .join(blocks.select("key", "part", "block"), ["key", "part"])
-            .select("members", "outside", "block")
-            .mapInArrow(_due_pairs(first, last), "member long, hub long")
-            .distinct(),
-            "open-pairs",
+            .select("key", "members", "outside", "block")
+            .mapInArrow(_joining_links(first, last), "member long, hub long"),
+            "joining-links",
         )
-        ids = stored(pairs.select(F.explode(F.array("member", "hub")).alias("doc_id")).distinct(), "open-ids")
-        new = _verified(pairs, with_ids(candidates, ids))
         if new.limit(1).count():
             labels = _joined(labels, new)
         if largest <= last:
@@ -338,13 +376,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("member"), *(F.first(x).alias(x) for x in ("keys", "words", "profile"))),
         "sketched-texts",
     )
-    picks = texts.select("member", F.posexplode("keys").alias("sketch", "key"))
+    picks = texts.select("member", "words", F.posexplode("keys").alias("sketch", "key"))
+    parts = F.greatest(F.ceil(F.col("members") / BLOCK_TEXTS), F.ceil(F.col("words") / BLOCK_WORDS)).cast("int")
     turn = F.xxhash64("member", F.col("sketch") % HUB_ORDERS)
     hubs = stored(
         picks.groupBy("sketch", "key")
-        .agg(F.min(F.struct(turn.alias("turn"), "member"))["member"].alias("hub"), F.count(F.lit(1)).alias("members"))
+        .agg(F.min(F.struct(turn.alias("turn"), "member"))["member"].alias("hub"), F.count(F.lit(1)).alias("members"), F.sum("words").alias("words"))
         .where("members > 1")
-        .select("key", "hub", "members"),
+        .select("key", "hub", "members", parts.alias("parts")),
         "bucket-hubs",
     )
     buckets = stored(picks.select("key", "member").join(hubs.select("key", "hub"), "key"), "buckets")
