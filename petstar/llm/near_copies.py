@@ -219,8 +219,9 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _kmer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Labelled k-mers by half of their bits, which tell those of two texts apart well enough."""
     for batch in batches:
-        kmers = pa.array([labels.tobytes() for _, labels in _text_kmers(batch.column("text"))], type=pa.binary())
+        kmers = pa.array([labels.astype(np.uint32).tobytes() for _, labels in _text_kmers(batch.column("text"))], type=pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), kmers], names=["member", "kmers"])
 
 
@@ -231,7 +232,7 @@ class _Block:
         self.member, self.label, self.words = (rows.field(x).to_numpy() for x in ("member", "label", "words"))
         self.keys = rows.field("keys").flatten().to_numpy().reshape(-1, SKETCHES)
         self.profiles = np.frombuffer(b"".join(rows.field("profile").to_pylist()), dtype=np.uint8).reshape(-1, PROFILE_BINS)
-        self.kmers = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in rows.field("kmers")]
+        self.kmers = [np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in rows.field("kmers")]
 
 
 def _candidates(one: _Block, other: _Block, key: int, members: int, first: int, last: int) -> Iterator[tuple[int, int]]:
@@ -253,6 +254,7 @@ def _candidates(one: _Block, other: _Block, key: int, members: int, first: int,
 def _joining_links(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Compares the pairs of two blocks whose turn is in first..last and returns links that join two groups.
 
+    Without ``outside``, a block's texts that are not in the hub's group are compared with all of the block.
     A pair's turn is a hash of it, spread evenly over the number of texts in the bucket.
     """
 
@@ -278,8 +280,9 @@ def _joining_links(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for key, members, one, other in zip(*(batch.column(x) for x in ("key", "members", "outside", "block"))):
-                found += links(_Block(one.values), _Block(other.values), key.as_py(), members.as_py())
+            for key, members, outside, block in zip(*(batch.column(x) for x in ("key", "members", "outside", "block"))):
+                one = outside.values if outside.is_valid else block.values.filter(block.values.field("apart"))
+                found += links(_Block(one), _Block(block.values), key.as_py(), members.as_py())
             table = np.array(found, dtype=np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(table.max(axis=1)), pa.array(table.min(axis=1))], names=["member", "hub"])
 
@@ -289,9 +292,9 @@ def _joining_links(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]]
 def _open_blocks(
     buckets: DataFrame, hubs: DataFrame, texts: DataFrame, labels: DataFrame, candidates: DataFrame, more_than: int
 ) -> DataFrame:
-    """(key, members, parts, part, block, outside): texts of buckets in which some are not in the hub's group.
+    """(key, members, parts, part, block): texts of buckets in which some, marked ``apart``, are not in the hub's group.
 
-    ``outside`` holds those texts of the block; ``more_than`` leaves out smaller buckets.
+    ``more_than`` leaves out smaller buckets.
     """
     heads = (
         hubs.where(F.col("members") > more_than)
@@ -308,8 +311,7 @@ def _open_blocks(
         texts_due.join(texts.select("member", "words", "keys", "profile"), "member")
         .join(kmers, "member")
         .groupBy("key", "members", "parts", F.pmod(F.xxhash64("member"), F.col("parts")).cast("int").alias("part"))
-        .agg(F.collect_list(entry).alias("block"))
-        .withColumn("outside", F.filter("block", lambda text: text["apart"])),
+        .agg(F.collect_list(entry).alias("block")),
         "open-blocks",
     )
 
@@ -334,13 +336,18 @@ def _all_groups(links: DataFrame, buckets: DataFrame, hubs: DataFrame, texts: Da
         largest = blocks.agg(F.max("members")).first()[0]
         if largest is None:
             return labels
+        outside = F.filter("block", lambda text: text["apart"])
+        whole = blocks.where("parts = 1").select("key", "members", F.lit(None).cast(blocks.schema["block"].dataType).alias("outside"), "block")
         others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-        new = stored(
-            blocks.where(F.size("outside") > 0)
+        parted = (
+            blocks.where("parts > 1")
+            .select("key", "members", "parts", outside.alias("outside"))
+            .where(F.size("outside") > 0)
             .select("key", "members", "outside", others)
             .join(blocks.select("key", "part", "block"), ["key", "part"])
-            .select("key", "members", "outside", "block")
-            .mapInArrow(_joining_links(first, last), "member long, hub long"),
+        )
+        new = stored(
+            whole.unionByName(parted.select(*whole.columns)).mapInArrow(_joining_links(first, last), "member long, hub long"),
             "joining-links",
         )
         if new.limit(1).count():
