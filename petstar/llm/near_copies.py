@@ -236,7 +236,7 @@ class _Block:
 
 
 def _candidates(one: _Block, other: _Block, key: int, members: int, first: int, last: int) -> Iterator[tuple[int, int]]:
-    """Pairs of different groups whose turn it is, whose first common bucket this is and that may align."""
+    """Pairs of different groups whose turn it is, whose first common bucket this is and that have enough in common to align."""
     step = max(1, _PAIRS_AT_ONCE // len(other.member))
     for at in range(0, len(one.member), step):
         part = slice(at, at + step)
@@ -248,7 +248,28 @@ def _candidates(one: _Block, other: _Block, key: int, members: int, first: int,
         own = one.keys[x, same.argmax(axis=1)] == key
         x, y = x[own], y[own]
         near = may_align(one.profiles[x], other.profiles[y], one.words[x], other.words[y], SIMILARITY)
-        yield from zip(x[near].tolist(), y[near].tolist())
+        x, y = x[near], y[near]
+        for i, rows in zip(*_groups(x)):
+            longest = np.maximum(one.words[i], other.words[y[rows]])
+            enough = covered_words(one.kmers[i], [other.kmers[j] for j in y[rows].tolist()]) >= SIMILARITY * longest - 1e-6
+            yield from ((int(i), j) for j in y[rows][enough].tolist())
+
+
+def _groups(values: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """The distinct ``values``, which ascend, and where each stands."""
+    found, starts = np.unique(values, return_index=True)
+    return found, [slice(a, b) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(values)])]
+
+
+def covered_words(text: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """For each other text, at most how many of its words lie in k-mers that ``text`` has too, in whatever order."""
+    sizes = np.array([len(kmers) for kmers in others])
+    kmers, own = np.concatenate(others), np.repeat(np.arange(len(others)), sizes)
+    place = np.searchsorted(known := np.sort(text), kmers)
+    at = np.flatnonzero(known[np.minimum(place, len(known) - 1)] == kmers)
+    # A k-mer covers the words up to the next common one, if that begins in it.
+    steps = np.where(np.diff(own[at], append=-1) == 0, np.diff(at, append=0), KMER_WORDS)
+    return np.bincount(own[at], np.minimum(steps, KMER_WORDS), minlength=len(others))
 
 
 def _joining_links(first: int, last: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -8,7 +8,7 @@ from difflib import SequenceMatcher
 import numpy as np
 import pyarrow as pa
 
-from petstar.llm.near_copies import KMER_WORDS, aligned_share, labelled_kmers, may_align, near_duplicates, word_profiles
+from petstar.llm.near_copies import KMER_WORDS, aligned_share, covered_words, labelled_kmers, may_align, near_duplicates, word_profiles
 from petstar.llm.words import hashed_words
 
 
@@ -71,6 +71,8 @@ def test_word_counts_rule_out_no_similar_pair():
         share = aligned_share(labels[text == 0], labels[text == 1], tuple(words.counts), KMER_WORDS, 0.8)
         profiles = word_profiles(words)
         assert share < 0.8 or may_align(profiles[:1], profiles[1:], words.counts[:1], words.counts[1:], 0.8).all()
+        covered = covered_words(labels[text == 0], [labels[text == 1], labels[text == 0]])
+        assert share * max(words.counts) <= covered[0] + 1e-6 and covered[1] >= words.counts[0]
 
 
 def test_odd_rows(spark):
