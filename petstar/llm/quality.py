@@ -22,6 +22,8 @@ THRESHOLD = 0.3
 TREES = 20
 DEPTH = 4
 PENALTY = 0.001
+#: Words are also told apart within runs of so many, as the share of new words falls with a text's length.
+NEARBY_WORDS = 100
 #: Labelled texts that training uses at most, about; a larger set is sampled.
 EXAMPLES = 20_000
 
@@ -32,14 +34,14 @@ def text_statistics(text: Column) -> Column:
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
     words, lines = F.split(text, r"[\x20\x09-\x0D]+"), F.split(text, r"\n+")
     share = lambda part, whole: part / F.greatest(whole, F.lit(1.0))
+    starts = F.sequence(F.lit(1), F.size(words), F.lit(NEARBY_WORDS))
+    distinct_nearby = F.aggregate(starts, F.lit(0.0), lambda n, at: n + F.size(F.array_distinct(F.slice(words, at, NEARBY_WORDS))))
     n_words, n_chars = F.size(words).cast("double"), F.char_length(text).cast("double")
     return F.struct(
         F.log1p(n_words).alias("log_words"),
         share(n_chars, n_words).alias("chars_per_word"),
         share(F.size(F.array_distinct(words)).cast("double"), n_words).alias("distinct_words"),
-        share(F.size(F.array_distinct(F.slice(words, 1, 100))).cast("double"), F.least(n_words, F.lit(100.0))).alias(
-            "distinct_start"
-        ),
+        share(distinct_nearby, n_words).alias("distinct_nearby"),
         share(F.size(F.array_distinct(lines)).cast("double"), F.size(lines).cast("double")).alias("distinct_lines"),
         share(n_words, F.size(lines).cast("double")).alias("words_per_line"),
         share(count(r"\p{Lu}"), n_chars).alias("capitals"),
@@ -151,8 +153,9 @@ def held_out(doc_id: Column) -> Column:
 def fitted(statistics: DataFrame, labels: DataFrame) -> RuleEnsemble:
     """Rules from the stored table ``statistics`` (doc_id, statistics) and the labels outside the held-out fifth."""
     known = labels.where("quality IN (0, 1)").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    share = min(1.0, EXAMPLES / max(1, known.count()))
-    examples = statistics.join(known.sample(share, seed=1), "doc_id").select("statistics", "quality")
+    # Chosen by id, so that the same labels always give the same rules.
+    taken = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * EXAMPLES / max(1, known.count())
+    examples = statistics.join(known.where(taken), "doc_id").select("statistics", "quality")
     return fit_rules(stored(examples.coalesce(4), "quality-examples"))
 
 
