@@ -41,9 +41,9 @@ HUB_ORDERS = 3
 TURNS = 32
 #: Texts of a bucket, and words in them, that one row holds while pairs are compared; a longer text is a block of its own.
 BLOCK_TEXTS = 1024
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 PROFILE_BINS = 128
-_PAIRS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 17
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ODD = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

@@ -22,8 +22,6 @@ THRESHOLD = 0.3
 TREES = 20
 DEPTH = 4
 PENALTY = 0.001
-#: Words are also told apart within runs of so many, as the share of new words falls with a text's length.
-NEARBY_WORDS = 100
 #: Labelled texts that training uses at most, about; a larger set is sampled.
 EXAMPLES = 20_000
 
@@ -34,14 +32,14 @@ def text_statistics(text: Column) -> Column:
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
     words, lines = F.split(text, r"[\x20\x09-\x0D]+"), F.split(text, r"\n+")
     share = lambda part, whole: part / F.greatest(whole, F.lit(1.0))
-    starts = F.sequence(F.lit(1), F.size(words), F.lit(NEARBY_WORDS))
-    distinct_nearby = F.aggregate(starts, F.lit(0.0), lambda n, at: n + F.size(F.array_distinct(F.slice(words, at, NEARBY_WORDS))))
+    distinct = F.size(F.array_distinct(words)).cast("double")
     n_words, n_chars = F.size(words).cast("double"), F.char_length(text).cast("double")
     return F.struct(
         F.log1p(n_words).alias("log_words"),
         share(n_chars, n_words).alias("chars_per_word"),
-        share(F.size(F.array_distinct(words)).cast("double"), n_words).alias("distinct_words"),
-        share(distinct_nearby, n_words).alias("distinct_nearby"),
+        share(distinct, n_words).alias("distinct_words"),
+        # The share of new words falls with a text's length; this ratio hardly does.
+        (F.log1p(distinct) / F.log1p(n_words)).alias("richness"),
         share(F.size(F.array_distinct(lines)).cast("double"), F.size(lines).cast("double")).alias("distinct_lines"),
         share(n_words, F.size(lines).cast("double")).alias("words_per_line"),
         share(count(r"\p{Lu}"), n_chars).alias("capitals"),
