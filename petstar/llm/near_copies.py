@@ -221,8 +221,10 @@ def _components(links: DataFrame) -> DataFrame:
 def _kmer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Labelled k-mers by half of their bits, which tell those of two texts apart well enough."""
     for batch in batches:
-        kmers = pa.array([labels.astype(np.uint32).tobytes() for _, labels in _text_kmers(batch.column("text"))], type=pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), kmers], names=["member", "kmers"])
+        for first in range(0, batch.num_rows, 500):
+            part = batch.slice(first, 500)
+            kmers = [labels.astype(np.uint32).tobytes() for _, labels in _text_kmers(part.column("text"))]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(kmers, type=pa.binary())], names=["member", "kmers"])
 
 
 class _Block:
