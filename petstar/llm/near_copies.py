@@ -43,7 +43,7 @@ TURNS = 32
 BLOCK_TEXTS = 1024
 BLOCK_WORDS = 500_000
 PROFILE_BINS = 128
-_PAIRS_AT_ONCE = 1 << 17
+_PAIRS_AT_ONCE = 1 << 15
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ODD = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
