@@ -3,7 +3,8 @@
 Every element gets a density: its characters per tag, lowered by the share of
 them that stands in links. An article is the element whose children's densities
 have the largest sum. The lowest density on the way from it up to the body
-tells what still counts as text: link lists below that are left out.
+tells what still counts as text: link lists below that are left out where they
+stand beside the text. Inside an article all links stay.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,6 +30,9 @@ NOISE_NAMES = frozenset(
     "notification overlay pagination paywall popup promo promoted promotion recommended related replies respond search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that such a word can mark. Elsewhere names speak of the text itself: headings carry ids made from their
+#: words, and highlighted code marks its comments.
+NAMED_TAGS = frozenset("article center details div dl fieldset figure header li main ol section table ul".split())
 #: Elements that may stand in a head; any other, or text, ends it.
 HEAD_TAGS = frozenset("html head title base basefont bgsound link meta noframes noscript script style template".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
@@ -42,10 +47,12 @@ SIBLINGS = {
     "th": {"td", "th"}, "option": {"option"},
 }
 _SCOPES = frozenset("ul ol dl table body article section div".split())
+# A tag ends at the first > outside a quoted value; a quote that follows no = is an ordinary character.
+_ATTRIBUTES = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)"
+    rf"|<(script|style|noscript|template|textarea|iframe|svg|title)\b{_ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|</[^>]*(?:>|\Z)|<\Z",
     re.DOTALL | re.IGNORECASE,
 )
@@ -73,57 +80,83 @@ def _has_noise_name(attributes: str) -> bool:
     return not NOISE_NAMES.isdisjoint(_WORD.findall(names))
 
 
+class OpenElements:
+    """The elements open at one place of a page, outermost first, with the places of each tag, of blocks and of scopes."""
+
+    def __init__(self, root: Element) -> None:
+        self.nodes = [root]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    @staticmethod
+    def _kinds(tag: str) -> list[str]:
+        return [tag] + ["<block>"] * (tag in BLOCK_TAGS) + ["<scope>"] * (tag in _SCOPES)
+
+    def last(self, *kinds: str) -> int:
+        """Where the innermost open element of these kinds stands; 0 if there is none."""
+        return max(places[-1] if (places := self.places[kind]) else 0 for kind in kinds)
+
+    def open(self, node: Element) -> None:
+        for kind in self._kinds(node.tag):
+            self.places[kind].append(len(self.nodes))
+        self.nodes.append(node)
+
+    def close(self, place: int) -> None:
+        """Close the element at ``place`` and all inside it."""
+        while len(self.nodes) > place:
+            for kind in self._kinds(self.nodes.pop().tag):
+                self.places[kind].pop()
+
+    def close_head(self) -> None:
+        """End an open head where content of the body begins, as its end tag may be left out."""
+        if self.nodes[-1].tag == "head":
+            self.close(len(self.nodes) - 1)
+
+
 def parse(page: str) -> Element:
     """The page's elements without its noise; unclosed and stray tags are taken as browsers do."""
-    root = node = Element("html", None)
+    root = Element("html", None)
+    opened = OpenElements(root)
     at = 0
     for token in _TOKEN.finditer(page):
         if token.start() > at:
             text = html.unescape(page[at : token.start()])
-            node = _after_head(node) if text.strip() else node
-            node.content.append(text)
+            if text.strip():
+                opened.close_head()
+            opened.nodes[-1].content.append(text)
         at = token.end()
         closing, tag, attributes = token[2], token[3], token[4]
         if tag is None:
             continue
         tag = tag.lower()
         if closing:
-            node = _after_head(node) if tag in ("body", "html") else node
-            target = node
-            while target is not root and target.tag != tag:
-                # An end tag of text style never closes a block.
-                target = root if target.tag in BLOCK_TAGS and tag not in BLOCK_TAGS | NOISE_TAGS else target.parent
-            node = target.parent if target is not root else node
+            if tag in ("body", "html"):
+                opened.close_head()
+            place = opened.last(tag)
+            # An end tag of text style never closes a block.
+            if place and (tag in BLOCK_TAGS or tag in NOISE_TAGS or place > opened.last("<block>")):
+                opened.close(place)
             continue
         if tag not in HEAD_TAGS:
-            node = _after_head(node)
+            opened.close_head()
         if tag in ("html", "body"):
             continue
         ends = SIBLINGS.get(tag) or ({"p"} if tag in BLOCK_TAGS else ())
-        target = node if ends else root
-        while target is not root and target.tag not in ends and target.tag not in _SCOPES:
-            target = target.parent
-        if target is not root and target.tag in ends:
-            node = target.parent
-        child = Element(tag, node)
-        node.content.append(child)
+        if ends and (place := opened.last(*ends)) > opened.last("<scope>"):
+            opened.close(place)
+        child = Element(tag, opened.nodes[-1])
+        child.parent.content.append(child)
         if tag not in VOID_TAGS:
-            node = child
-            inside = tag == "header" and any(x.tag in ("article", "main") for x in _ancestors(child))
-            child.noise = tag in NOISE_TAGS or tag == "header" and not inside
-            child.named = _has_noise_name(attributes)
+            child.noise = tag in NOISE_TAGS or tag == "header" and not opened.last(*ARTICLE_TAGS)
+            child.named = tag in NAMED_TAGS and _has_noise_name(attributes)
+            opened.open(child)
     if at < len(page):
-        node = _after_head(node) if page[at:].strip() else node
-        node.content.append(html.unescape(page[at:]))
+        if page[at:].strip():
+            opened.close_head()
+        opened.nodes[-1].content.append(html.unescape(page[at:]))
     _judge_names(root)
     return root
 
 
-def _after_head(node: Element) -> Element:
-    """Where content of the body goes: an open head ends there, as its end tag may be left out."""
-    return node.parent if node.tag == "head" else node
-
-
 def _judge_names(root: Element) -> None:
     """Mark elements with a noise name as noise, unless they hold what the page is about.
 
@@ -202,8 +235,19 @@ def main_text(page: str | None) -> str:
     path = [best, *_ancestors(best)]
     threshold = min(node.density for node in path)
     # A part of a marked article or of a text-only wrapper stands for the whole of it.
-    marked = [node for node in path if node.tag in ("article", "main")]
+    marked = [node for node in path if node.tag in ARTICLE_TAGS]
     best = marked[-1] if marked else best
+
+    def is_menu(node: Element) -> bool:
+        """A list of links beside the article, not inside it: no marked article or paragraph stands around it."""
+        return (
+            not marked
+            and node.tag in ("ul", "ol", "div", "section", "table")
+            and node.density < threshold
+            and 2 * node.link_chars > node.chars
+            and not any(x.tag == "p" for x in node.parent.content if not isinstance(x, str))
+        )
+
     blocks, words = [], []
 
     def close() -> None:
@@ -221,7 +265,7 @@ def main_text(page: str | None) -> str:
             words.append(item)
         elif item.tag == "br":
             words.append(" ")
-        elif not (item.tag in ("ul", "ol", "div", "section", "table") and item.density < threshold and 2 * item.link_chars > item.chars):
+        elif item is best or not is_menu(item):
             if item.tag in BLOCK_TAGS:
                 close()
                 todo.append(None)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from petstar.llm.html_text import main_text, page_texts
@@ -48,6 +50,22 @@ PAGES = {
         f"<article><p>{LONG}</p></article><div id=comments><article class=comment-body><p>{LONG * 3}</p></article></div>",
         LONG.strip(),
     ),
+    "names inside the text": (
+        f"<article><p>{LONG}</p><h2 id=related-work>Related</h2><p class='search-tip'>Tip</p>"
+        "<pre><span class='hljs-comment'># code</span></pre></article>",
+        f"{LONG.strip()}\nRelated\nTip\n# code",
+    ),
+    "sources at the end of an article": (
+        f"<article><p>{LONG}</p><ul><li><a href=/a>First source</a><li><a href=/b>Second source</a></ul>"
+        "<div><a href=/c>Third</a></div></article>",
+        f"{LONG.strip()}\nFirst source\nSecond source\nThird",
+    ),
+    "menu beside an unmarked text, sources inside it": (
+        "<div><ul><li><a href=/a>Menu one</a><li><a href=/b>Menu two</a></ul>"
+        f"<div><p>{LONG}</p><p>{LONG}</p><ul><li><a href=/c>A source</a></ul></div></div>",
+        f"{LONG.strip()}\n{LONG.strip()}\nA source",
+    ),
+    "stray quote in a tag": ("<article><p title=\"5\" tall\">One</p><p title='a > b'>Two</p></article>", "One\nTwo"),
     "comment": ("<article><!-- a > b --><p>x</p><!-- open", "x"),
 }
 
@@ -64,6 +82,14 @@ def test_deep_and_long_pages_are_whole():
     assert main_text(f"<article><p>{words}</p></article>") == words
 
 
+@pytest.mark.parametrize("part", ["<font>x</b>", "<font>x<h1>y</h1>", "<p><i>x</div>"])
+def test_time_grows_with_the_page_only(part):
+    """Looking up open elements one by one would take minutes here."""
+    started = time.process_time()
+    main_text("<b><div>" + part * 60_000)
+    assert time.process_time() - started < 20
+
+
 def test_table(spark):
     rows = [(1, "u", "<article><p>é</p></article>", "x"), (2, None, None, "y"), (None, "u", "", None)]
     found = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
