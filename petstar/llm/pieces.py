@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Words whose ids a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_200_000
+#: Words in each of the two parts of a Python worker's memory: about 200 bytes a word.
+REMEMBERED_WORDS = 200_000
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 
@@ -38,7 +38,8 @@ class Pieces:
         special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)
         self._ids = {name: i for i, name in enumerate(self.names) if not special(i)}
         self._ranks = {name: -model.get_score(i) for name, i in self._ids.items()}
-        self._known: dict[str, bytes] = {}
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; an empty one has none."""
@@ -46,14 +47,17 @@ class Pieces:
             return np.zeros(0, dtype=np.int32)
         found = []
         for word in _WORD.findall(_SPACE + text.replace(" ", _SPACE)):
-            ids = self._known.get(word)
-            if ids is None:
-                if len(self._known) >= REMEMBERED_WORDS:
-                    self._known.clear()
-                ids = self._known[word] = np.array(self._word(word), dtype=np.int32).tobytes()
-            found.append(ids)
+            found.append(self._recent.get(word) or self._remember(word))
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
+    def _remember(self, word: str) -> bytes:
+        """The ids of a word that was not met lately. Words met again stay in memory, others leave it in time."""
+        if len(self._recent) >= REMEMBERED_WORDS:
+            self._older, self._recent = self._recent, {}
+        ids = self._older.get(word) or np.array(self._word(word), dtype=np.int32).tobytes()
+        self._recent[word] = ids
+        return ids
+
     def _word(self, word: str) -> list[int]:
         ranks, parts, count = self._ranks, list(word), len(word)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))

@@ -7,6 +7,7 @@ import random
 
 from sentencepiece import SentencePieceProcessor
 
+from petstar.llm import pieces
 from petstar.llm.pieces import decode_texts, encode_texts, piece_table
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -28,6 +29,14 @@ def test_ids_equal_the_library_and_decode():
         assert table.decode(ids) == text
 
 
+def test_ids_stay_right_when_words_leave_memory(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 3)
+    table, library = pieces.Pieces(PATH), SentencePieceProcessor(model_file=PATH)
+    for text in made_texts():
+        assert table.encode(text).tolist() == library.encode(text)
+        assert len(table._recent) <= 3 and len(table._older) <= 3
+
+
 def test_tables(spark):
     rows = [(i, t, 1) for i, t in enumerate(made_texts())] + [(None, "a b", 2), (1, None, 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")
