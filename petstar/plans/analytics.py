@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.operators import analytics, baskets, cleaning, forecast, identity, profiles, segments, sketches, star
+from petstar.operators import analytics, baskets, cleaning, forecast, identity, profiles, repurchase, segments, sketches, star
 from petstar.plans.marts import mart_quality
 from petstar.plans.star import typed_sales
 from petstar.session import run_dir
@@ -166,6 +168,13 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(typed_sales(spark, data_dir))
 
 
+def customer_repurchase_score(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = repurchase.CUTOFF, horizon_days: int = repurchase.HORIZON_DAYS
+) -> DataFrame:
+    """For campaigns: how likely each customer is to buy again within ``horizon_days`` from ``cutoff`` on."""
+    return repurchase.repurchase_scores(typed_sales(spark, data_dir), cutoff, horizon_days)
+
+
 def store_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.store_month_growth(typed_sales(spark, data_dir))
 
