@@ -190,14 +190,14 @@ def with_reasons(raw: DataFrame) -> DataFrame:
     return typed.withColumn("__reasons", reason_codes(typed)).drop(*[f"__raw_{n}" for n in checked])
 
 
-def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean typed rows, quarantined rows with reasons); every input row lands in exactly one."""
+def with_outcome(raw: DataFrame) -> DataFrame:
+    """Typed rows with their ``reasons`` for quarantine, joined by commas, and an ``outcome``: clean or quarantined."""
     marked = with_reasons(raw)
-    clean = marked.where(F.size("__reasons") == 0).drop("__reasons")
-    bad = marked.where(F.size("__reasons") > 0).select(
-        "source_file", "source_row", F.array_join("__reasons", ",").alias("reasons")
-    )
-    return clean, bad
+    return marked.select(
+        "*",
+        F.array_join("__reasons", ",").alias("reasons"),
+        F.when(F.size("__reasons") == 0, "clean").otherwise("quarantined").alias("outcome"),
+    ).drop("__reasons")
 
 
 def reconcile_file_manifest(manifest: DataFrame, raw: DataFrame) -> DataFrame:

@@ -30,12 +30,15 @@ def late_row_impact(spark: SparkSession, data_dir: str, grace_days: int = 3) ->
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store clean typed rows and quarantined rows as two tables in the new folder ``target``; return the latter."""
+    """Store clean and quarantined typed rows apart in the new folder ``target``; return the quarantined ones' reasons.
+
+    One pass over the raw rows writes both tables: ``outcome=clean`` and ``outcome=quarantined`` under ``target``.
+    """
     target = target or run_dir(spark, "quarantine")
-    clean, bad = quality.split_quarantine(sale_rows(spark, data_dir))
-    clean.write.parquet(f"{target}/typed_clean")
-    bad.write.parquet(f"{target}/quarantine")
-    return spark.read.schema(bad.schema).parquet(f"{target}/quarantine")
+    rows = quality.with_outcome(sale_rows(spark, data_dir))
+    rows.write.partitionBy("outcome").parquet(target)
+    stored = spark.read.schema(rows.schema).parquet(target)
+    return stored.where("outcome = 'quarantined'").select("source_file", "source_row", "reasons")
 
 
 def reconcile_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 from itertools import islice
 
@@ -28,6 +29,8 @@ FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 RAW_SCHEMA = StructType([StructField(n, StringType()) for n in (*EXTRACT_FIELDS, "source_file", "source_row")])
 
+_LONE_CR = re.compile("\r(?!\n)")
+
 # Records that the parser returns at a time.
 PART_RECORDS = 10_000
 
@@ -68,9 +71,17 @@ def validate_headers(files: DataFrame) -> DataFrame:
 
 
 def parse_body(body: str) -> tuple[list[str], Iterator[list[str]]]:
-    """Header names and the records of one file; empty lines are skipped."""
+    """Header names and the records of one file; empty lines are skipped.
+
+    Only LF and CRLF end a record; a CR alone is an ordinary character.
+    """
     if body.startswith(BOM):
         body = body[1:]
+    if _LONE_CR.search(body):
+        # The parser would end a record there, so a character that the file doesn't have stands in for it.
+        mark = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in body)
+        header, records = parse_body(_LONE_CR.sub(mark, body))
+        return [f.replace(mark, "\r") for f in header], ([f.replace(mark, "\r") for f in r] for r in records)
     csv.field_size_limit(2**31 - 1)  # descriptions may be of any length
     reader = csv.reader(io.StringIO(body, newline=""), strict=False)
     header = next(reader, [])

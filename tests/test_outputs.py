@@ -91,8 +91,10 @@ def test_other_stores_get_every_row_in_batches_and_are_emptied_first(spark, sf_s
 def test_quarantine_and_clean_rows_are_stored_apart(spark, odd):
     target = f"{tempfile.mkdtemp(prefix='quarantine-')}/split"
     bad = quality.quarantine_bad_rows(spark, odd, target).count()
-    clean = spark.read.parquet(f"{target}/typed_clean").count()
-    assert bad > 0 and bad + clean == sale_rows(spark, odd).count()
+    clean = spark.read.parquet(f"{target}/outcome=clean")
+    assert bad > 0 and bad + clean.count() == sale_rows(spark, odd).count()
+    assert clean.where("reasons <> '' OR source_row IS NULL").count() == 0
+    assert spark.read.parquet(f"{target}/outcome=quarantined").where("reasons = ''").count() == 0
 
 
 def test_long_fields_land_and_the_session_stays_as_it_was(spark):
@@ -106,6 +108,16 @@ def test_long_fields_land_and_the_session_stays_as_it_was(spark):
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
 
 
+def test_records_end_at_line_feeds_only(spark):
+    head = ",".join(EXTRACT_FIELDS)
+    rest = "," * (len(EXTRACT_FIELDS) - 2)
+    body = f'{head}\r\n1,a\rb{rest}\r\n2,"c\r\nd\re"{rest}\n3,f\r{rest}\r\n'  # made up for the test
+    files = spark.createDataFrame([("made-up.csv", body)], "file_name string, body string")
+    first, second = EXTRACT_FIELDS[:2]
+    rows = {r[first]: r[second] for r in csv_extracts.land_records(files).collect()}
+    assert rows == {"1": "a\rb", "2": "c\r\nd\re", "3": "f\r"}
+
+
 def test_full_run_is_repeatable(spark, sf_mid):
     root = tempfile.mkdtemp(prefix="etl-")
     first = etl.run_full_etl(spark, sf_mid, root, "full_run").collect()
