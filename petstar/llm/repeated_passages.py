@@ -2,7 +2,8 @@
 
 A suffix tree over all documents, cut off at 50 words, has a node at that depth
 for each distinct window of 50 words; the node repeats if suffixes of several
-documents pass through it. The tree is never held in one place. It is grown by
+documents pass through it. One document stands for all that have the same words:
+its copies repeat as a whole. The tree is never held in one place. It is grown by
 prefix, in two levels of different length:
 
 1. Each window is filed under its smallest 16-word run (by hash), which equal
@@ -25,10 +26,12 @@ from pyspark.sql import functions as F
 
 from petstar.llm.exact_copies import normalised
 from petstar.llm.scratch import stored, with_ids
-from petstar.llm.words import Words, hashed_words
+from petstar.llm.words import Words, hashed_words, mix, span_hashes
 
 WINDOW_WORDS = 50
 PREFIX_WORDS = 16
+#: Stands for the mark of a window whose document has one text only.
+ANY_WORDS = -1
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -50,6 +53,30 @@ def filed_windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, hashes, sliding_minimum(runs, WINDOW_WORDS - PREFIX_WORDS + 1)[starts] if len(starts) else hashes
 
 
+def window_marks(hashes: np.ndarray) -> np.ndarray:
+    """Small numbers from 0 on that tell different windows at one place apart."""
+    return (hashes >> np.uint64(33)).astype(np.int64)
+
+
+def _identity_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, done = batch.column("doc_id").to_numpy(zero_copy_only=False), 0
+        for words in hashed_words(batch.column("text")):
+            counts = words.counts
+            other = span_hashes(mix(words.hashes), words.bounds[:-1], words.bounds[1:])
+            long = counts >= WINDOW_WORDS
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(ids[done : done + len(counts)][long], type=pa.int64()),
+                    pa.array(words.whole()[long].view(np.int64)),
+                    pa.array(other[long].view(np.int64)),
+                    pa.array(counts[long].astype(np.int32)),
+                ],
+                names=["doc_id", "words", "other", "n_words"],
+            )
+            done += len(counts)
+
+
 def _prefix_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, done = batch.column("doc_id").to_numpy(zero_copy_only=False), 0
@@ -93,10 +120,15 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = batch.column(batch.num_columns - 1)
         for words in hashed_words(batch.column("text")):
             own = lists.slice(done, len(words.counts))
-            begins = own.flatten().to_numpy(zero_copy_only=False) + np.repeat(
-                words.bounds[:-1], own.value_lengths().to_numpy(zero_copy_only=False)
-            )
-            cut.append(_without(words, begins))
+            found = own.flatten()
+            text = np.repeat(np.arange(len(words.counts)), own.value_lengths().to_numpy(zero_copy_only=False))
+            begins = found.field("start").to_numpy(zero_copy_only=False) + words.bounds[text]
+            marks = found.field("mark").to_numpy(zero_copy_only=False)
+            # Another row with the same doc_id may have other words there, or none.
+            fits = begins + WINDOW_WORDS <= words.bounds[text + 1]
+            begins, marks = begins[fits], marks[fits]
+            same = (marks == ANY_WORDS) | (marks == window_marks(span_hashes(words.hashes, begins, begins + WINDOW_WORDS)))
+            cut.append(_without(words, begins[same]))
             done += len(words.counts)
         columns = batch.columns[:-1]
         columns[batch.schema.get_field_index("text")] = pa.concat_arrays(cut)
@@ -124,13 +156,36 @@ def _without(words: Words, begins: np.ndarray) -> pa.Array:
     ).cast(pa.string())
 
 
+def copied_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_words) of each document of 50 words or more whose words a document with a smaller doc_id has in the same order.
+
+    A doc_id whose rows have different texts is never one of them.
+    """
+    rows = docs.mapInArrow(_identity_batches, "doc_id long, words long, other long, n_words int")
+    same = ["words", "other", "n_words"]
+    single = rows.groupBy("doc_id").agg(*[F.min(c).alias(c) for c in same], *[F.max(c).alias(f"last_{c}") for c in same])
+    known = stored(single.where(" AND ".join(f"{c} = last_{c}" for c in same)).select("doc_id", *same), "document-words")
+    firsts = known.groupBy(*same).agg(F.min("doc_id").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return known.join(stored(firsts, "first-copies"), same).where("doc_id > low").select("doc_id", "n_words")
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, starts): word positions of each document's windows that a document with a smaller doc_id has too.
+    """(doc_id, windows): each document's windows that a document with a smaller doc_id has too, by word position and mark.
 
-    Both levels combine rows before they shuffle, so a passage that a third of
-    all documents share costs one row per task and window.
+    Of a copy, only as many windows are listed as cover its words. Both levels
+    combine rows before they shuffle, so a passage that a third of all documents
+    share costs one row per task and window.
     """
-    prefixes = stored(docs.mapInArrow(_prefix_batches, "prefix long, doc_id long"), "passage-prefixes")
+    copies = stored(copied_documents(docs), "copied-documents")
+    last = F.col("n_words") - WINDOW_WORDS
+    starts = F.array_append(F.sequence(F.lit(0), last, F.lit(WINDOW_WORDS)), last)
+    covered = copies.select(
+        "doc_id", F.transform(starts, lambda x: F.struct(x.alias("start"), F.lit(ANY_WORDS).alias("mark"))).alias("windows")
+    )
+    prefixes = stored(
+        docs.mapInArrow(_prefix_batches, "prefix long, doc_id long").join(copies.select("doc_id"), "doc_id", "left_anti"),
+        "passage-prefixes",
+    )
     shared = prefixes.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     live = stored(
         prefixes.join(shared, "prefix").groupBy("doc_id").agg(F.collect_set("prefix").alias("prefixes")), "live-prefixes"
@@ -151,13 +206,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         .drop("high"),
         "repeated-nodes",
     )
-    return stored(
-        windows.join(nodes, ["prefix", "window"])
-        .where("doc_id > low")
-        .groupBy("doc_id")
-        .agg(F.collect_list("start").alias("starts")),
-        "repeated-windows",
-    )
+    repeats = windows.join(nodes, ["prefix", "window"]).where("doc_id > low").groupBy("doc_id")
+    found = F.struct("start", F.shiftrightunsigned("window", 33).cast("int").alias("mark"))
+    return stored(repeats.agg(F.collect_list(found).alias("windows")).unionByName(covered), "repeated-windows")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -167,15 +218,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     document with a smaller doc_id, judged on the texts as given; the white
     space after it goes too, the rest of the text stays as it is. All columns
     are kept; other texts, null ones included, are returned unchanged. Rows
-    that repeat a doc_id count as one document and keep what they share, as do
-    rows without a doc_id.
+    that repeat a doc_id count as one document and keep what only they share,
+    as do rows without a doc_id.
     """
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     repeats = repeated_windows(known)
     ids = stored(repeats.select("doc_id"), "repeating-documents")
-    starts = "starts" + "_" * max(map(len, docs.columns))  # a name that no column has
-    touched = with_ids(docs, ids).join(repeats.withColumnRenamed("starts", starts), "doc_id")
-    cut = touched.select(*docs.columns, starts).mapInArrow(_cut_batches, docs.schema)
+    windows = "windows" + "_" * max(map(len, docs.columns))  # a name that no column has
+    touched = with_ids(docs, ids).join(repeats.withColumnRenamed("windows", windows), "doc_id")
+    cut = touched.select(*docs.columns, windows).mapInArrow(_cut_batches, docs.schema)
     return with_ids(docs, ids, "left_anti").select(*docs.columns).unionByName(cut)
 
 

@@ -60,6 +60,14 @@ def test_other_columns_and_layout_stay(spark):
     assert (out[1].starts, out[2].prefix) == ("s", 4)
 
 
+def test_rows_with_one_id_and_different_texts(spark):
+    passage, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "pq")
+    rows = [(1, passage), (2, f"a {passage}"), (2, "short"), (2, other), (2, passage), (3, other), (3, other), (4, f"{other} {passage}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = sorted((r.doc_id, r.text) for r in remove_repeated_passages(docs).collect())
+    assert found == sorted([(1, passage), (2, "a "), (2, "short"), (2, other), (2, ""), (3, ""), (3, ""), (4, "")])
+
+
 def test_empty_table(spark):
     assert passage_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
