@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petstar.llm.scratch import stored, with_ids
+from petstar.llm.scratch import discard, stored, with_ids
 from petstar.llm.words import Words, hashed_words, mix
 from petstar.operators.graph import member_components
 
@@ -330,13 +330,15 @@ def _open_blocks(
     ids = stored(texts_due.select(F.col("member").alias("doc_id")).distinct(), "open-ids")
     kmers = stored(with_ids(candidates, ids).mapInArrow(_kmer_batches, "member long, kmers binary"), "open-kmers")
     entry = F.struct("member", "label", "words", "keys", "profile", "kmers", (F.col("label") != F.col("hub_label")).alias("apart"))
-    return stored(
+    blocks = stored(
         texts_due.join(texts.select("member", "words", "keys", "profile"), "member")
         .join(kmers, "member")
         .groupBy("key", "members", "parts", F.pmod(F.xxhash64("member"), F.col("parts")).cast("int").alias("part"))
         .agg(F.collect_list(entry).alias("block")),
         "open-blocks",
     )
+    discard(parted, texts_due, ids, kmers)
+    return blocks
 
 
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -373,6 +375,7 @@ def _all_groups(links: DataFrame, buckets: DataFrame, hubs: DataFrame, texts: Da
             whole.unionByName(parted.select(*whole.columns)).mapInArrow(_joining_links(first, last), "member long, hub long"),
             "joining-links",
         )
+        discard(blocks)
         if new.limit(1).count():
             labels = _joined(labels, new)
         if largest <= last:
