@@ -151,17 +151,21 @@ JOINED_ATTRIBUTES = {
 def join_dimensions(star: Mapping[str, DataFrame], names: Iterable[str]) -> DataFrame:
     """Each row of the star's fact with the attributes of its snapshot in each named dimension.
 
-    The dimensions are as large as the fact, so no side is forced to broadcast:
-    the joins shuffle on the hash keys (uniformly spread) and adaptive execution
-    splits any skewed key and turns a small side into a broadcast at run time.
+    The dimensions are as large as the fact, but Spark's estimates, made from the
+    size of compressed files and the share of columns read, can be small enough
+    for a broadcast, which gathers a whole dimension in the driver's memory.
+    So the joins always shuffle on the hash keys (uniformly spread) and merge,
+    and adaptive execution splits any skewed key. Digests are shuffled as bytes,
+    which are half as long as their hexadecimal text.
     """
     names = list(names)
     keys = [JOINED_ATTRIBUTES[name][0] for name in names]
-    joined = star["fact_sales"].select("sale_key", "sale_date", "quantity", "total_price", *keys)
+    digests = [F.unhex(key).alias(key) for key in ("sale_key", *keys)]
+    joined = star["fact_sales"].select(*digests, "sale_date", "quantity", "total_price")
     for name, key in zip(names, keys):
         attributes = [F.col(c).alias(alias) for c, alias in JOINED_ATTRIBUTES[name][1].items()]
-        joined = joined.join(star[name].select(key, *attributes), key)
-    return joined.drop(*keys)
+        joined = joined.join(star[name].select(F.unhex(key).alias(key), *attributes).hint("merge"), key)
+    return joined.drop(*keys).withColumn("sale_key", F.lower(F.hex("sale_key")))
 
 
 def star_join(star: Mapping[str, DataFrame]) -> DataFrame:
