@@ -18,10 +18,16 @@ def version_path(root: str, batch_id: int) -> str:
     return f"{root}/v={batch_id:012d}"
 
 
-def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest version of a table kept by :func:`write_version`, or None before the first."""
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest version of a table kept by :func:`write_version`, or None before the first.
+
+    With ``before``, the newest one of an earlier micro-batch: what a batch, also a replayed one, goes on from.
+    """
     try:
-        versions = spark.read.parquet(root).select("v").distinct().orderBy(F.col("v").desc()).limit(1).collect()
+        stored = spark.read.parquet(root)
+        if before is not None:
+            stored = stored.where(F.col("v") < before)
+        versions = stored.select("v").distinct().orderBy(F.col("v").desc()).limit(1).collect()
     except AnalysisException as error:
         if is_missing(error):
             return None
@@ -33,3 +39,9 @@ def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
+
+
+def stored_version(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """``df`` written as a version and read back, so that what follows does not compute it again."""
+    write_version(df, root, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(version_path(root, batch_id))
