@@ -33,9 +33,14 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, target: str | None =
     """Store clean and quarantined typed rows apart in the new folder ``target``; return the quarantined ones' reasons.
 
     One pass over the raw rows writes both tables: ``outcome=clean`` and ``outcome=quarantined`` under ``target``.
+    Each task keeps a file of both open, where it would otherwise sort its rows by outcome first, which
+    spills whole rows to disk. The settings for that hold in a session of their own.
     """
     target = target or run_dir(spark, "quarantine")
-    rows = quality.with_outcome(sale_rows(spark, data_dir))
+    writing = spark.newSession()
+    writing.conf.set("spark.sql.optimizer.plannedWrite.enabled", "false")
+    writing.conf.set("spark.sql.maxConcurrentOutputFileWriters", "8")
+    rows = quality.with_outcome(sale_rows(writing, data_dir))
     rows.write.partitionBy("outcome").parquet(target)
     stored = spark.read.schema(rows.schema).parquet(target)
     return stored.where("outcome = 'quarantined'").select("source_file", "source_row", "reasons")
