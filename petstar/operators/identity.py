@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petstar.operators.graph import member_components
 from petstar.operators.ranking import global_rank
 from petstar.operators.star import entity_key
 from petstar.schema import DIM_CUSTOMER
+from petstar.session import checkpoint_dir
+
+
+def _digest_text(c: str) -> Column:
+    return F.lower(F.hex(c))
 
 
 def customer_entity_resolution(typed: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -16,19 +21,25 @@ def customer_entity_resolution(typed: DataFrame, dim_customer: DataFrame) -> Dat
 
     Snapshots link through two kinds of hub: their lower-cased email (NULL and
     empty link nothing) and every source customer id they were sold under.
+    Snapshots are numbered first: the rounds that find the components send members
+    around many times, and a number is an eighth as long as a digest's text.
     """
+    checkpoint_dir(typed.sparkSession)
+    keys = dim_customer.select(F.unhex("customer_key").alias("key")).distinct()
+    # The checkpoint keeps each snapshot's number as it is.
+    numbered = keys.withColumn("member", F.monotonically_increasing_id()).checkpoint(eager=True)
     email = F.lower(F.col("email"))
     by_email = dim_customer.where(F.col("email").isNotNull() & (F.col("email") != "")).select(
-        F.col("customer_key").alias("member"), F.concat(F.lit("e:"), email).alias("hub")
+        F.unhex("customer_key").alias("key"), F.concat(F.lit("e:"), email).alias("hub")
     )
     by_id = typed.where(F.col("sale_customer_id").isNotNull()).select(
-        entity_key(DIM_CUSTOMER).alias("member"), F.concat(F.lit("i:"), F.col("sale_customer_id").cast("string")).alias("hub")
+        F.unhex(entity_key(DIM_CUSTOMER)).alias("key"), F.concat(F.lit("i:"), F.col("sale_customer_id").cast("string")).alias("hub")
     )
-    members = dim_customer.select(F.col("customer_key").alias("member"))
-    labels = member_components(members, by_email.unionByName(by_id))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("entity_size"))
-    return labels.join(sizes, "label").select(
-        F.col("member").alias("customer_key"), F.col("label").alias("entity_key"), "entity_size"
+    links = by_email.unionByName(by_id).distinct().join(numbered, "key").select("member", "hub")
+    labels = member_components(numbered.select("member"), links).join(numbered, "member")
+    entities = labels.groupBy("label").agg(F.min("key").alias("entity"), F.count(F.lit(1)).cast("long").alias("entity_size"))
+    return labels.join(entities, "label").select(
+        _digest_text("key").alias("customer_key"), _digest_text("entity").alias("entity_key"), "entity_size"
     )
 
 
@@ -45,7 +56,7 @@ def customer_lifetime_value(typed: DataFrame, resolution: DataFrame) -> DataFram
     """
     email = F.lower(F.col("customer_email"))
     per_snapshot = typed.groupBy(
-        entity_key(DIM_CUSTOMER).alias("customer_key"), F.when(email != F.lit(""), email).alias("email")
+        F.unhex(entity_key(DIM_CUSTOMER)).alias("customer_key"), F.when(email != F.lit(""), email).alias("email")
     ).agg(
         F.count(F.lit(1)).alias("sales"),
         F.sum(F.col("sale_quantity").cast("long")).alias("units"),
@@ -53,7 +64,8 @@ def customer_lifetime_value(typed: DataFrame, resolution: DataFrame) -> DataFram
         F.min("sale_date").alias("first_sale"),
         F.max("sale_date").alias("last_sale"),
     )
-    entities = per_snapshot.join(resolution.select("customer_key", "entity_key", "entity_size"), "customer_key")
+    resolved = resolution.select(*[F.unhex(key).alias(key) for key in ("customer_key", "entity_key")], "entity_size")
+    entities = per_snapshot.join(resolved, "customer_key")
     per_email = entities.groupBy("entity_key", "entity_size", "email").agg(
         F.sum("sales").alias("sales"),
         F.sum("units").alias("units"),
@@ -70,7 +82,7 @@ def customer_lifetime_value(typed: DataFrame, resolution: DataFrame) -> DataFram
         F.max("last_sale").alias("last_sale"),
     )
     out = per_entity.select(
-        "entity_key",
+        _digest_text("entity_key").alias("entity_key"),
         F.col("entity_size").alias("snapshots"),
         "emails",
         "sales",
