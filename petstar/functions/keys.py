@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,8 +18,21 @@ def hash_key(*cols: Column | str) -> Column:
     Integers hash in plain decimal, decimals with all their scale digits and
     dates as yyyy-MM-dd, which is what Spark's cast to string writes.
     """
+    return F.sha2(_key_text(cols), 256)
+
+
+def hash_keys(*tuples: Sequence[Column | str]) -> Column:
+    """An array of the :func:`hash_key` of each tuple.
+
+    One call over the texts of all tuples keeps Spark's generated code short
+    where a row has several keys; long methods are not compiled by the JVM.
+    """
+    return F.transform(F.array(*[_key_text(cols) for cols in tuples]), lambda text: F.sha2(text, 256))
+
+
+def _key_text(cols: Sequence[Column | str]) -> Column:
     parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(NULL_TOKEN)) for c in cols]
-    return F.sha2(F.concat_ws(KEY_SEPARATOR, *parts), 256)
+    return F.concat_ws(KEY_SEPARATOR, *parts)
 
 
 def record_text(*cols: Column | str) -> Column:

@@ -37,8 +37,11 @@ def blank_to_null(c: Column | str) -> Column:
 
 def parse_int(c: Column | str) -> Column:
     """32-bit integer from text; the fraction is dropped, anything else is NULL."""
-    digits = F.regexp_extract(_col(c), INTEGER_PATTERN, 1)
-    return F.when(digits != F.lit(""), digits.try_cast("int"))
+    c = _col(c)
+    # Text that an integer is written as needs no pattern.
+    plain = c.try_cast("int")
+    digits = F.regexp_extract(c, INTEGER_PATTERN, 1)
+    return F.when(plain.cast("string") == c, plain).otherwise(digits.try_cast("int"))
 
 
 def parse_decimal(c: Column | str, scale: int) -> Column:

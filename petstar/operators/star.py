@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petstar.functions.calendar import date_key, iso_day_of_week, is_weekend
-from petstar.functions.keys import hash_key
+from petstar.functions.keys import hash_key, hash_keys
 from petstar.schema import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -81,11 +81,13 @@ def dim_date(typed: DataFrame) -> DataFrame:
 
 def fact_sales(typed: DataFrame) -> DataFrame:
     """One fact row per typed row: sale key, lineage, five entity keys, date key, source ids and measures."""
-    return typed.select(
-        hash_key("source_file", "source_row").alias("sale_key"),
+    keys = hash_keys(("source_file", "source_row"), *[spec.sources for spec in ENTITY_DIMENSIONS])
+    keyed = typed.select("*", keys.alias("__keys"))
+    return keyed.select(
+        F.col("__keys")[0].alias("sale_key"),
         F.col("source_file"),
         F.col("source_row"),
-        *[entity_key(spec).alias(spec.key) for spec in ENTITY_DIMENSIONS],
+        *[F.col("__keys")[i].alias(spec.key) for i, spec in enumerate(ENTITY_DIMENSIONS, 1)],
         date_key("sale_date").alias("date_key"),
         F.col("sale_date"),
         F.col("sale_customer_id").alias("source_customer_id"),
