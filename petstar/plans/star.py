@@ -7,7 +7,6 @@ seven tables and returns their row counts.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from petstar.operators import cleaning, star
@@ -59,22 +58,18 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_star(typed: DataFrame, build: Build, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write the seven star tables of ``build``, dimensions first; returns rows per table, read back.
 
-    The typed rows are persisted while the seven tables are computed from
-    them, so the raw table is scanned and parsed once. The fact is laid out so
-    that reading one date, one customer or one product skips most files.
+    ``typed`` comes from a stored table. No field belongs to two dimensions, so
+    each of them scans and parses only its own fields, which costs less than
+    keeping all typed rows. The fact is laid out so that reading one date, one
+    customer or one product skips most files.
     """
-    spark = typed.sparkSession
-    kept = typed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables = star.star_tables(kept)
-        for name in STAR_TABLES[:-1]:
-            tables[name].write.parquet(build.path(name))
-        fact = tables["fact_sales"]
-        ranges = [value_ranges(fact, ["sale_date"])["sale_date"], digest_range("customer_key"), digest_range("product_key")]
-        write_clustered(fact, build.path("fact_sales"), ranges, kept.count(), "sale_key", rows_per_file)
-    finally:
-        kept.unpersist()
-    return build.row_counts(spark, STAR_TABLES)
+    tables = star.star_tables(typed)
+    for name in STAR_TABLES[:-1]:
+        tables[name].write.parquet(build.path(name))
+    fact = tables["fact_sales"]
+    ranges = [value_ranges(fact, ["sale_date"])["sale_date"], digest_range("customer_key"), digest_range("product_key")]
+    write_clustered(fact, build.path("fact_sales"), ranges, typed.count(), "sale_key", rows_per_file)
+    return build.row_counts(typed.sparkSession, STAR_TABLES)
 
 
 def read_star(spark: SparkSession, build: Build) -> dict[str, DataFrame]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 #: Each column is cut into 2**RANGE_BITS ranges.
 RANGE_BITS = 4
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 250_000
 
 
 def digest_range(key: str) -> Column:
@@ -49,5 +49,7 @@ def write_clustered(df: DataFrame, path: str, ranges: Sequence[Column], rows: in
 
     ``tie`` is a column of many values; it splits rows that agree in all ranges over several files.
     """
-    order = [interleaved(ranges), F.col(tie)]
-    df.repartitionByRange(max(1, -(-rows // rows_per_file)), *order).sortWithinPartitions(*order).write.parquet(path)
+    # A sort evaluates its expressions in every comparison, so the number is a column while rows are sorted.
+    order = ["__place", tie]
+    placed = df.withColumn("__place", interleaved(ranges)).repartitionByRange(max(1, -(-rows // rows_per_file)), *order)
+    placed.sortWithinPartitions(*order).drop("__place").write.parquet(path)

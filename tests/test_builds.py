@@ -14,6 +14,7 @@ from petstar.plans import etl, marts, star
 from petstar.schema import MART_NAMES, MART_NULLABLE_COLUMNS, STAR_TABLES
 from petstar.sinks import builds
 from petstar.sinks.builds import Build, published_builds
+from petstar.sinks.clustering import write_clustered
 
 
 class Stop(Exception):
@@ -107,3 +108,20 @@ def test_one_date_customer_or_product_skips_most_files(spark, sf_mid):
         values = [r[0] for r in fact.where(F.col(column).isNotNull()).select(column).distinct().orderBy(F.xxhash64(column)).limit(40).collect()]
         read = sum(_files_to_read(folder, column, value) for value in values) / len(values)
         assert read < 0.5 * files, (column, read, files)
+
+
+def test_a_large_fact_is_written_by_several_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    rows = spark.range(1000).select(F.sha2(F.col("id").cast("string"), 256).alias("sale_key"))
+    # The number of rows decides on the files; so many rows need not exist for that.
+    write_clustered(rows, f"{folder}/fact", [F.lit(0)], 1_000_000, "sale_key")
+    stored = spark.read.parquet(f"{folder}/fact")
+    assert stored.columns == ["sale_key"] and stored.count() == 1000
+    assert len(list(Path(f"{folder}/fact").glob("*.parquet"))) >= 4
+
+
+def test_the_star_is_written_without_keeping_typed_rows(spark, sf_small, monkeypatch):
+    typed = star.typed_sales(spark, sf_small)
+    monkeypatch.setattr(type(typed), "persist", lambda *_: pytest.fail("keeps rows"))
+    counts = {r.table_name: r.row_count for r in star.write_star(typed, Build(tempfile.mkdtemp(prefix="tables-"))).collect()}
+    assert counts["fact_sales"] == typed.count()
