@@ -130,21 +130,18 @@ def load_new_files(spark: SparkSession, raw: DataFrame, root: str, until=None, o
             return None
         sequence = latest_batch(spark, root)[0] + 1
         bid = _batch_id(sequence)
-        rows = raw.join(files.select("source_file"), "source_file", "left_semi")
-        typed = cleaning.typed_sales(rows).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            tables = star.star_tables(typed)
-            for name in STAR_TABLES:
-                new = tables[name]
-                if name in STAR_KEYS:
-                    stored = committed(spark, root, name)
-                    if stored is not None:
-                        new = new.join(stored.select(STAR_KEYS[name]), STAR_KEYS[name], "left_anti")
-                new.write.parquet(f"{root}/{name}/batch={bid}")
-            if on_loaded is not None:
-                on_loaded(bid, typed)
-        finally:
-            typed.unpersist()
+        # One name per file. Each table scans and parses only its own fields of the files' rows.
+        typed = cleaning.typed_sales(raw.join(F.broadcast(files.select("source_file")), "source_file", "left_semi"))
+        tables = star.star_tables(typed)
+        for name in STAR_TABLES:
+            new = tables[name]
+            if name in STAR_KEYS:
+                stored = committed(spark, root, name)
+                if stored is not None:
+                    new = new.join(stored.select(STAR_KEYS[name]), STAR_KEYS[name], "left_anti")
+            new.write.parquet(f"{root}/{name}/batch={bid}")
+        if on_loaded is not None:
+            on_loaded(bid, typed)
         _commit(files, root, bid, sequence)
         return bid
     finally:

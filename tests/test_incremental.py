@@ -93,3 +93,13 @@ def test_merged_product_snapshots_equal_the_dimension_over_all_rows(spark, odd):
     assert rows_spark(merged) == rows_spark(expected)
     again = incremental.merge_snapshots(expected, target)
     assert rows_spark(again) == rows_spark(expected)
+
+
+def test_a_load_keeps_the_list_of_files_and_no_sales(spark, odd, monkeypatch):
+    raw, kept = sale_rows(spark, odd), []
+    persist = type(raw).persist
+    monkeypatch.setattr(type(raw), "persist", lambda frame, *level: kept.append(frame.columns) or persist(frame, *level))
+    root = tempfile.mkdtemp(prefix="incr-")
+    assert incremental.load_new_files(spark, raw, root)
+    assert kept == [["source_file", "landed_at", "rows_loaded"]]
+    _same_star(spark, root, raw)
