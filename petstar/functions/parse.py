@@ -46,8 +46,8 @@ def parse_int(c: Column | str) -> Column:
 
 def parse_decimal(c: Column | str, scale: int) -> Column:
     """DECIMAL(18, scale) from plain or exponent numerals, rounded half-up."""
-    numeral = F.regexp_extract(_col(c), DECIMAL_PATTERN, 1)
-    return F.when(numeral != F.lit(""), numeral.try_cast(f"decimal(18,{scale})"))
+    # Text that does not match gives an empty numeral, which casts to NULL.
+    return F.regexp_extract(_col(c), DECIMAL_PATTERN, 1).try_cast(f"decimal(18,{scale})")
 
 
 def parse_date(c: Column | str) -> Column:

@@ -81,13 +81,17 @@ def dim_date(typed: DataFrame) -> DataFrame:
 
 def fact_sales(typed: DataFrame) -> DataFrame:
     """One fact row per typed row: sale key, lineage, five entity keys, date key, source ids and measures."""
-    keys = hash_keys(("source_file", "source_row"), *[spec.sources for spec in ENTITY_DIMENSIONS])
+    # The product's key waits for a second step. It hashes the product's id, which the fact keeps as well, and Spark
+    # computes fields that one step uses twice in a step before it: one method for all fields, too long for the JVM to compile.
+    first = [spec for spec in ENTITY_DIMENSIONS if spec is not DIM_PRODUCT]
+    keys = hash_keys(("source_file", "source_row"), *[spec.sources for spec in first])
     keyed = typed.select("*", keys.alias("__keys"))
+    entity_keys = {spec.key: F.col("__keys")[i] for i, spec in enumerate(first, 1)} | {DIM_PRODUCT.key: entity_key(DIM_PRODUCT)}
     return keyed.select(
         F.col("__keys")[0].alias("sale_key"),
         F.col("source_file"),
         F.col("source_row"),
-        *[F.col("__keys")[i].alias(spec.key) for i, spec in enumerate(ENTITY_DIMENSIONS, 1)],
+        *[entity_keys[spec.key].alias(spec.key) for spec in ENTITY_DIMENSIONS],
         date_key("sale_date").alias("date_key"),
         F.col("sale_date"),
         F.col("sale_customer_id").alias("source_customer_id"),

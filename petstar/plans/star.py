@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from petstar.operators import cleaning, star
-from petstar.schema import STAR_TABLES
+from petstar.schema import LINEAGE_FIELDS, STAR_TABLES
 from petstar.session import published_root
 from petstar.sinks.builds import Build, publish
 from petstar.sinks.clustering import ROWS_PER_FILE, digest_range, value_ranges, write_clustered
@@ -68,7 +68,7 @@ def write_star(typed: DataFrame, build: Build, rows_per_file: int = ROWS_PER_FIL
         tables[name].write.parquet(build.path(name))
     fact = tables["fact_sales"]
     ranges = [value_ranges(fact, ["sale_date"])["sale_date"], digest_range("customer_key"), digest_range("product_key")]
-    write_clustered(fact, build.path("fact_sales"), ranges, typed.count(), "sale_key", rows_per_file)
+    write_clustered(fact, build.path("fact_sales"), ranges, typed.count(), "sale_key", rows_per_file, LINEAGE_FIELDS)
     return build.row_counts(typed.sparkSession, STAR_TABLES)
 
 

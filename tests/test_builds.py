@@ -14,7 +14,7 @@ from petstar.plans import etl, marts, star
 from petstar.schema import MART_NAMES, MART_NULLABLE_COLUMNS, STAR_TABLES
 from petstar.sinks import builds
 from petstar.sinks.builds import Build, published_builds
-from petstar.sinks.clustering import write_clustered
+from petstar.sinks.clustering import digest_range, write_clustered
 
 
 class Stop(Exception):
@@ -125,3 +125,29 @@ def test_the_star_is_written_without_keeping_typed_rows(spark, sf_small, monkeyp
     monkeypatch.setattr(type(typed), "persist", lambda *_: pytest.fail("keeps rows"))
     counts = {r.table_name: r.row_count for r in star.write_star(typed, Build(tempfile.mkdtemp(prefix="tables-"))).collect()}
     assert counts["fact_sales"] == typed.count()
+
+
+def test_fact_rows_are_computed_once_while_they_are_written(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(value: int) -> int:
+        computed.add(1)
+        return value
+
+    rows = spark.range(400_000).select(F.sha2(F.col("id").cast("string"), 256).alias("sale_key"), F.udf(count, "long")("id").alias("value"))
+    folder = tempfile.mkdtemp(prefix="tables-")
+    write_clustered(rows, f"{folder}/fact", [digest_range("sale_key")], 400_000, "sale_key", rows_per_file=50_000)
+    stored = spark.read.parquet(f"{folder}/fact")
+    assert stored.select("value").distinct().count() == stored.count() == 400_000
+    assert computed.value == 400_000
+    sizes = [pq.read_metadata(file).num_rows for file in Path(f"{folder}/fact").glob("*.parquet")]
+    assert len(sizes) == 8 and max(sizes) < 60_000
+
+
+def test_a_fact_of_which_no_row_is_sampled_is_written_whole(spark):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    rows = spark.range(1000).select(F.sha2(F.col("id").cast("string"), 256).alias("sale_key"), F.lit("one").alias("source_file"))
+    # Rows of one file without ids are all chosen or none; so few are chosen here that none is.
+    write_clustered(rows, f"{folder}/fact", [digest_range("sale_key")], 10**12, "sale_key", 10**11, ["source_file"])
+    assert spark.read.parquet(f"{folder}/fact").count() == 1000
+    assert len(list(Path(f"{folder}/fact").glob("*.parquet"))) == 10
