@@ -4,7 +4,7 @@ redelivered files, late rows, quarantine of unparseable rows, and delivery notic
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petstar.functions.calendar import month_start
@@ -81,12 +81,13 @@ def file_fingerprints(raw: DataFrame) -> DataFrame:
     of the records; equal multisets give equal fingerprints, and unequal ones
     collide with negligible probability.
     """
-    text = record_text(*record_fields())
+    # The hash passes over NULLs, so each field is followed by whether it is one.
+    fields = [part for c in record_fields() for part in (c, c.isNull())]
     hashed = raw.select(
         "source_file",
         "landed_at",
-        F.xxhash64(text).cast("decimal(20,0)").alias("h1"),
-        F.xxhash64(F.lit("petstar"), text).cast("decimal(20,0)").alias("h2"),
+        F.xxhash64(*fields).cast("decimal(20,0)").alias("h1"),
+        F.xxhash64(F.lit("petstar"), *fields).cast("decimal(20,0)").alias("h2"),
     )
     return hashed.groupBy("source_file").agg(
         F.min("landed_at").alias("landed_at"),
@@ -98,14 +99,13 @@ def file_fingerprints(raw: DataFrame) -> DataFrame:
 
 def redelivered_files(raw: DataFrame) -> DataFrame:
     """Files whose records equal an earlier file's, with that original (earliest landed, then smallest name)."""
-    prints = file_fingerprints(raw)
-    group = ["records", "h1", "h2"]
-    originals = prints.groupBy(*group).agg(
-        F.min(F.struct("landed_at", "source_file")).alias("first"), F.count(F.lit(1)).alias("files")
-    )
-    copies = prints.join(originals.where(F.col("files") >= 2), group)
-    return copies.where(F.col("source_file") != F.col("first.source_file")).select(
-        "source_file", F.col("first.source_file").alias("original_file"), "landed_at", "records"
+    # One row per file, and each record is read once.
+    same = Window.partitionBy("records", "h1", "h2")
+    first = F.min(F.struct("landed_at", "source_file")).over(same)["source_file"]
+    return (
+        file_fingerprints(raw)
+        .select("source_file", first.alias("original_file"), "landed_at", "records")
+        .where(F.col("source_file") != F.col("original_file"))
     )
 
 
