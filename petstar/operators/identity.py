@@ -25,18 +25,17 @@ def customer_entity_resolution(typed: DataFrame, dim_customer: DataFrame) -> Dat
     around many times, and a number is an eighth as long as a digest's text.
     """
     checkpoint_dir(typed.sparkSession)
-    keys = dim_customer.select(F.unhex("customer_key").alias("key")).distinct()
+    # A key has several emails only where the encodings of two snapshots collide.
+    keys = dim_customer.groupBy(F.unhex("customer_key").alias("key")).agg(F.collect_set(F.lower("email")).alias("emails"))
     # The checkpoint keeps each snapshot's number as it is.
     numbered = keys.withColumn("member", F.monotonically_increasing_id()).checkpoint(eager=True)
-    email = F.lower(F.col("email"))
-    by_email = dim_customer.where(F.col("email").isNotNull() & (F.col("email") != "")).select(
-        F.unhex("customer_key").alias("key"), F.concat(F.lit("e:"), email).alias("hub")
+    by_email = numbered.select("member", F.explode("emails").alias("email")).where(F.col("email") != "")
+    by_id = typed.where(F.col("sale_customer_id").isNotNull()).select(F.unhex(entity_key(DIM_CUSTOMER)).alias("key"), "sale_customer_id")
+    by_id = by_id.distinct().join(numbered.select("key", "member"), "key")
+    links = by_email.select("member", F.concat(F.lit("e:"), "email").alias("hub")).unionByName(
+        by_id.select("member", F.concat(F.lit("i:"), F.col("sale_customer_id").cast("string")).alias("hub"))
     )
-    by_id = typed.where(F.col("sale_customer_id").isNotNull()).select(
-        F.unhex(entity_key(DIM_CUSTOMER)).alias("key"), F.concat(F.lit("i:"), F.col("sale_customer_id").cast("string")).alias("hub")
-    )
-    links = by_email.unionByName(by_id).distinct().join(numbered, "key").select("member", "hub")
-    labels = member_components(numbered.select("member"), links).join(numbered, "member")
+    labels = member_components(numbered.select("member"), links).join(numbered.select("member", "key"), "member")
     entities = labels.groupBy("label").agg(F.min("key").alias("entity"), F.count(F.lit(1)).cast("long").alias("entity_size"))
     return labels.join(entities, "label").select(
         _digest_text("key").alias("customer_key"), _digest_text("entity").alias("entity_key"), "entity_size"

@@ -6,6 +6,7 @@ from petstar.operators import identity
 from petstar.operators.cleaning import typed_sales
 from petstar.operators.star import dim_customer
 from petstar.schema import EXTRACT_FIELDS
+from petstar.sources.tables import sale_rows
 
 
 def test_snapshots_link_by_email_and_source_id(spark, monkeypatch):
@@ -24,3 +25,14 @@ def test_snapshots_link_by_email_and_source_id(spark, monkeypatch):
     assert sorted(sorted(name[k] for k in keys) for keys in found.values()) == [["Ann", "Anna", "Bo"], ["Cy"], ["Di"], ["Ed"]]
     assert all(entity == min(keys) and size == len(keys) for (entity, size), keys in found.items())
     assert kinds == ["bigint"]
+
+
+def test_snapshots_are_built_once(spark, sf_small, monkeypatch):
+    scans = []
+    components = identity.member_components
+    scanned = lambda links: links._jdf.queryExecution().executedPlan().toString().count("FileScan")
+    monkeypatch.setattr(identity, "member_components", lambda members, links: scans.append(scanned(links)) or components(members, links))
+    typed = typed_sales(sale_rows(spark, sf_small))
+    identity.customer_entity_resolution(typed, dim_customer(typed))
+    # Only the ids that snapshots were sold under are read again; their emails come with their numbers.
+    assert scans == [1]
